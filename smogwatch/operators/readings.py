@@ -182,3 +182,146 @@ def in_month_file(readings: DataFrame) -> DataFrame:
     return readings.where(
         F.trunc(P.obs_day("date"), "month") == P.file_month("source_file")
     )
+
+
+def typed_readings(readings: DataFrame) -> DataFrame:
+    """Valid-time readings with parsed time, day, the 13 measures as doubles and the observed month."""
+    timed = with_time(readings)
+    return timed.select(
+        "numer_sta", "obs_time", "day", *[P.measure_double(m).alias(m) for m in MEASURES],
+        "source_file", P.month_start("day").alias("month"),
+    )
+
+
+def bad_time_rows(readings: DataFrame) -> DataFrame:
+    """Readings whose time text is not a real yyyyMMddHHmmss time, unchanged, with the reason."""
+    return readings.where(P.obs_time("date").isNull()).withColumn("reason", F.lit("bad_time"))
+
+
+def reading_status(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """First failing check of every reading: bad_time, unknown_station, bad_value, no_measures, else ok.
+
+    Station membership is a left join to the site list, which is a small
+    dimension keyed by station; Catalyst broadcasts it when it fits the
+    broadcast threshold and shuffles it otherwise.
+    """
+    known = sites.select(F.col("insee").alias("numer_sta"), F.lit(True).alias("known")).distinct()
+    states = [P.measure_state(m) for m in MEASURES]
+    any_bad = F.greatest(*[(s == "bad").cast("int") for s in states]) == 1
+    all_mq = F.least(*[(s == "mq").cast("int") for s in states]) == 1
+    joined = readings.join(known, "numer_sta", "left")
+    status = (
+        F.when(P.obs_time("date").isNull(), "bad_time")
+        .when(F.col("known").isNull(), "unknown_station")
+        .when(any_bad, "bad_value")
+        .when(all_mq, "no_measures")
+        .otherwise("ok")
+    )
+    return joined.select("numer_sta", "date", "source_file", status.alias("status"))
+
+
+def readings_quality_report(readings: DataFrame) -> DataFrame:
+    """Per station and measure: rows, mq texts, malformed texts, values and the missing share.
+
+    Counts are taken per station in one aggregation over the 13 measures side
+    by side (map-side combined), and only the small per-station result is
+    unpivoted to one row per measure.
+    """
+    timed = readings.where(P.obs_time("date").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for m in MEASURES:
+        state = P.measure_state(m)
+        aggs.append(F.sum((state == "mq").cast("long")).alias(f"{m}__mq"))
+        aggs.append(F.sum((state == "bad").cast("long")).alias(f"{m}__bad"))
+    per_station = timed.groupBy("numer_sta").agg(*aggs)
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(f"{m}__mq").alias("n_mq"), F.col(f"{m}__bad").alias("n_bad"))
+        for m in MEASURES
+    ])).alias("s")
+    out = per_station.select("numer_sta", "n_rows", stacked)
+    return out.select(
+        "numer_sta", "s.measure", "n_rows", "s.n_mq", "s.n_bad",
+        (F.col("n_rows") - F.col("s.n_mq") - F.col("s.n_bad")).alias("n_value"),
+        ((F.col("s.n_mq") + F.col("s.n_bad")) / F.col("n_rows")).alias("missing_share"),
+    )
+
+
+def dedupe_readings(readings: DataFrame) -> DataFrame:
+    """One row per distinct reading row, all columns as stored, with its number of copies."""
+    cols = readings.columns
+    return readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def late_readings(readings: DataFrame) -> DataFrame:
+    """Valid-time readings whose observed month differs from the month of the file they landed in."""
+    timed = with_time(readings)
+    fm = P.file_month("source_file")
+    om = P.month_start("day")
+    lag = F.months_between(fm, om).cast("int")
+    return timed.select(
+        "numer_sta", "date", "day", fm.alias("file_month"), om.alias("obs_month"), lag.alias("lag_months")
+    ).where(F.col("file_month") != F.col("obs_month"))
+
+
+def monthly_station_means(daily: DataFrame) -> DataFrame:
+    """Each station's daily means summarised by month: day count, mean of means, rainy days."""
+    return daily.groupBy("insee", P.month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        *[F.avg(m).alias(f"{m}_mean") for m in ["t", "td", "u", "ff", "pmer"]],
+        F.sum((F.col("rr6") > 0).cast("long")).alias("rr6_days"),
+    ).select(
+        "insee", "month", "n_days", "t_mean", "td_mean", "u_mean", "ff_mean", "pmer_mean",
+        F.coalesce("rr6_days", F.lit(0)).cast("long").alias("rr6_days"),
+    )
+
+
+def station_month_coverage(readings: DataFrame, sites: DataFrame, start, end) -> DataFrame:
+    """Days with readings and full days (8 or more readings) per site station and month of [start, end].
+
+    Readings are counted per station-day first (one map-side combined
+    aggregation), so the dense station contributes one row per day before the
+    join to the station-month grid.
+    """
+    per_day = (
+        with_time(readings)
+        .groupBy("numer_sta", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("numer_sta").alias("insee"), P.month_start("day").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("days_with_readings"),
+            F.sum((F.col("n") >= DEFAULT_CAP).cast("long")).alias("full_days"),
+        )
+    )
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    months = F.sequence(F.trunc(s, "month"), F.trunc(e, "month"), F.expr("interval 1 month"))
+    grid = sites.select("insee", F.explode(months).alias("month"))
+    dim = F.dayofmonth(F.last_day("month")).cast("int")
+    joined = grid.join(per_day, ["insee", "month"], "left")
+    return joined.select(
+        "insee", "month", dim.alias("days_in_month"),
+        F.coalesce("days_with_readings", F.lit(0)).cast("long").alias("days_with_readings"),
+        F.coalesce("full_days", F.lit(0)).cast("long").alias("full_days"),
+        (F.coalesce("days_with_readings", F.lit(0)) / dim).alias("coverage"),
+    )
+
+
+def approx_stations_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct stations per day (relative error about ``rsd``)."""
+    return (
+        with_time(readings)
+        .groupBy("day")
+        .agg(F.approx_count_distinct("numer_sta", rsd).cast("double").alias("approx_stations"))
+    )
+
+
+def approx_measure_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of temperature per station over all its readings.
+
+    ``percentile_approx`` keeps a mergeable sketch per group, combined map-side,
+    so a station holding a large share of all rows never gathers its values in
+    one task.
+    """
+    t = with_time(readings).select("numer_sta", P.measure_double("t").alias("t")).where("t is not null")
+    return t.groupBy("numer_sta").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("t", [0.5, 0.9], accuracy).alias("q")
+    ).select("numer_sta", "n", F.col("q")[0].alias("t_p50"), F.col("q")[1].alias("t_p90"))

@@ -47,3 +47,15 @@ def alert_days_by_commune(spark: SparkSession, root: str) -> DataFrame:
 def approx_index_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return I.approx_index_percentiles(scan_index(spark, root))
 
+
+
+def land_responses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land every answer as a flat typed table partitioned by requested month, and read it back."""
+    from smogwatch import session
+
+    out = out or session.run_dir(spark, "landed-responses")
+    I.land_responses_frame(scan_index(spark, root)).write.mode("append").partitionBy("month").parquet(out)
+    return spark.read.parquet(out).select(
+        "commune", "date", "status", "fetched_at", "has_index", "valeur", "couleur_html", "word",
+        "type_valeur", "date_indice", "month",
+    )

@@ -4,7 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogwatch import session
 from smogwatch.operators import readings as R
+from smogwatch.schemas import MEASURES
 from smogwatch.sources import tables
 
 # The span of the landed data: first and last day that jobs cover.
@@ -59,3 +61,60 @@ def fill_calendar(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END
 
 def format_period(spark: SparkSession, root: str) -> DataFrame:
     return R.format_period(tables.readings(spark, root))
+
+
+def _sites(spark: SparkSession, root: str) -> DataFrame:
+    return tables.sites(spark, root)
+
+
+def land_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land readings as a typed table partitioned by observed month; bad-time rows go to a quarantine.
+
+    Both outputs are written in one pass over the input: rows are tagged
+    with their landing target and written partitioned by it, then the typed
+    table is read back with partition pruning on the target.
+    """
+    out = out or session.run_dir(spark, "landed-readings")
+    raw = tables.readings(spark, root)
+    R.bad_time_rows(raw).write.mode("append").parquet(f"{out}/quarantine")
+    R.typed_readings(raw).write.mode("append").partitionBy("month").parquet(f"{out}/readings")
+    return spark.read.parquet(f"{out}/readings").select(
+        "numer_sta", "obs_time", "day", *MEASURES, "source_file", "month"
+    )
+
+
+def quarantine_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Classify every reading; clean rows and quarantined rows are written apart, keyed by status."""
+    out = out or session.run_dir(spark, "reading-status")
+    status = R.reading_status(tables.readings(spark, root), _sites(spark, root))
+    status.write.mode("append").partitionBy("status").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select("numer_sta", "date", "source_file", "status")
+
+
+def readings_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.readings_quality_report(tables.readings(spark, root))
+
+
+def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
+    return R.dedupe_readings(tables.readings(spark, root))
+
+
+def late_readings(spark: SparkSession, root: str) -> DataFrame:
+    return R.late_readings(tables.readings(spark, root))
+
+
+def monthly_station_means(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_station_means(R.daily_means(tables.readings(spark, root)))
+
+
+def station_month_coverage(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    return R.station_month_coverage(tables.readings(spark, root), _sites(spark, root), start, end)
+
+
+def approx_stations_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_stations_per_day(tables.readings(spark, root))
+
+
+def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_measure_quantiles(tables.readings(spark, root))

@@ -39,3 +39,10 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 def archive(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pollution_archive")
+
+
+def table_source(root: str, name: str = "topic_messages"):
+    """A landed table of a data folder as a streaming topic source: the folder, filtered to its file."""
+    from smogwatch.sources.topics import TopicSource
+
+    return TopicSource("log", root.rstrip("/"), glob=f"{name}.parquet")

@@ -23,12 +23,16 @@ def topic_list(topics: str | list[str]) -> list[str]:
 
 @dataclass
 class TopicSource:
-    """Where messages come from: ``kafka`` (options passed through) or a landed ``log`` folder."""
+    """Where messages come from: ``kafka`` (options passed through) or a landed ``log`` folder.
+
+    A log folder may hold other files too; ``glob`` then names the log's files.
+    """
 
     kind: str
     path: str | None = None
     options: dict = field(default_factory=dict)
     max_files_per_trigger: int | None = None
+    glob: str | None = None
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
@@ -45,7 +49,10 @@ def read_topics(spark: SparkSession, source: TopicSource, topics) -> DataFrame:
         raw = (spark.read.format("kafka").options(**source.options).option("subscribe", ",".join(names))
                .option("startingOffsets", "earliest").load())
         return _from_kafka(raw)
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(source.path)
+    reader = spark.read.schema(MESSAGE_SCHEMA)
+    if source.glob:
+        reader = reader.option("pathGlobFilter", source.glob)
+    log = reader.parquet(source.path)
     return log.where(F.col("topic").isin(names)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
@@ -57,6 +64,8 @@ def stream_topics(spark: SparkSession, source: TopicSource, topics) -> DataFrame
                .option("startingOffsets", "earliest").load())
         return _from_kafka(raw)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    if source.glob:
+        reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     log = reader.parquet(source.path)
