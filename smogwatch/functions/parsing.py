@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Compact observation time yyyyMMddHHmmss.
 COMPACT_TIME_PATTERN = r"^[0-9]{14}$"
+# A JSON number, which may carry an exponent, or the same as text.
+JSON_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# White space removed around a number before it is parsed.
+WHITESPACE = " \t\r\n\f"
 # The text that marks a missing measure in the landed files.
 MISSING_MARK = "mq"
 
@@ -46,21 +50,23 @@ def obs_day(date_text) -> Column:
     return F.to_date(obs_time(date_text))
 
 
-def is_number_text(text) -> Column:
+def trimmed(text) -> Column:
+    return F.trim(_c(text), F.lit(WHITESPACE))
+
+
+def is_number_text(text, pattern: str = NUMBER_PATTERN) -> Column:
     """True when the trimmed text is a finite decimal number."""
-    return F.coalesce(F.trim(_c(text)).rlike(NUMBER_PATTERN), F.lit(False))
+    return F.coalesce(trimmed(text).rlike(pattern), F.lit(False))
 
 
 def measure_double(text) -> Column:
     """A measure as a double: null for mq, empty, null or non-numeric text."""
-    t = F.trim(_c(text))
-    return F.when(is_number_text(text), t.try_cast("double"))
+    return F.when(is_number_text(text), trimmed(text).try_cast("double"))
 
 
 def measure_decimal(text, dtype: str = MEASURE_DECIMAL) -> Column:
     """A measure as an exact decimal, for exact means; null when not a number."""
-    t = F.trim(_c(text))
-    return F.when(is_number_text(text), t.try_cast(dtype))
+    return F.when(is_number_text(text), trimmed(text).try_cast(dtype))
 
 
 def measure_state(text) -> Column:
@@ -78,6 +84,16 @@ def round_half_away(value, scale: int = 2) -> Column:
     return F.round(_c(value), scale)
 
 
+def exact_mean(values, scale: int = 2) -> Column:
+    """Aggregate: exact decimal mean of the non-null values, rounded half away from zero.
+
+    The sum is exact and the quotient keeps 16 decimals before the final
+    rounding, so no mean is rounded twice across a half.
+    """
+    v = _c(values)
+    return round_half_away(F.sum(v) / F.count(v), scale)
+
+
 def file_month(source_file) -> Column:
     """First day of the month named by a landed file, synop.YYYYMM.csv.gz."""
     ym = F.regexp_extract(_c(source_file), r"([0-9]{6})", 1)
@@ -110,8 +126,8 @@ def iso_date(text) -> Column:
 
 
 def number(text) -> Column:
-    """Trimmed text (or JSON number text) as a double; null when not numeric."""
-    return measure_double(text)
+    """Trimmed text (or JSON number text, exponent allowed) as a double; null when not numeric."""
+    return F.when(is_number_text(text, JSON_NUMBER_PATTERN), trimmed(text).try_cast("double"))
 
 
 def alert_label(word, prefix: str = "M") -> Column:

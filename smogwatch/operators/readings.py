@@ -70,7 +70,7 @@ def daily_means(readings: DataFrame, n: int | None = DEFAULT_CAP) -> DataFrame:
     """
     kept = first_reading_rows(readings, n)
     aggs = [
-        P.round_half_away(F.avg(P.measure_decimal(m)), 2).cast("double").alias(m) for m in MEASURES
+        P.exact_mean(P.measure_decimal(m), 2).cast("double").alias(m) for m in MEASURES
     ]
     return (
         kept.groupBy(F.col("numer_sta").alias("insee"), F.col("day").alias("date"))
@@ -248,7 +248,7 @@ def readings_quality_report(readings: DataFrame) -> DataFrame:
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """One row per distinct reading row, all columns as stored, with its number of copies."""
-    cols = readings.columns
+    cols = [*READING_COLUMNS[:-1], *[c for c in readings.columns if c not in READING_COLUMNS], "source_file"]
     return readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 

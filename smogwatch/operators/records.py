@@ -138,7 +138,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def hourly_topic_counts(messages: DataFrame) -> DataFrame:
     """Messages, decodable messages and payload bytes per topic and broker hour."""
     parsed = messages.select(
-        "topic", F.date_trunc("hour", "msg_ts").alias("hour_start"), "value",
+        "topic", F.date_trunc("hour", "msg_ts").cast("timestamp_ntz").alias("hour_start"), "value",
         codec.parsed_text("value").alias("j"),
     )
     return parsed.groupBy("topic", "hour_start").agg(
