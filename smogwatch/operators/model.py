@@ -239,7 +239,7 @@ def evaluation_summary(split: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 
 def preview(ex: DataFrame, n: int = 10, features=FEATURES) -> DataFrame:
-    """The first n examples in a defined order: day, station (nulls first), label, features."""
-    order = [F.col("date_indice").asc(), F.col("insee").asc_nulls_first(), F.col("label").asc()]
+    """The first n examples in a defined order: day (nulls last), station (nulls first), label, features."""
+    order = [F.col("date_indice").asc_nulls_last(), F.col("insee").asc_nulls_first(), F.col("label").asc()]
     order += [F.col(f).asc() for f in features]
     return ex.select("insee", "date_indice", "label", *features).orderBy(*order).limit(n)

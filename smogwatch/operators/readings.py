@@ -68,13 +68,12 @@ def daily_means(readings: DataFrame, n: int | None = DEFAULT_CAP) -> DataFrame:
     rounded half away from zero to 2 places; it is null when all are missing.
     Directions average arithmetically.
     """
-    kept = first_reading_rows(readings, n)
-    aggs = [
-        P.exact_mean(P.measure_decimal(m), 2).cast("double").alias(m) for m in MEASURES
-    ]
-    return (
-        kept.groupBy(F.col("numer_sta").alias("insee"), F.col("day").alias("date"))
-        .agg(*aggs)
+    kept = first_reading_rows(readings, n).select(
+        F.col("numer_sta").alias("insee"), F.col("day").alias("date"),
+        *[P.measure_decimal(m).alias(m) for m in MEASURES],
+    )
+    return kept.groupBy("insee", "date").agg(
+        *[P.exact_mean(m, 2).cast("double").alias(m) for m in MEASURES]
     )
 
 
