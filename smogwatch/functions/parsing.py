@@ -29,12 +29,14 @@ def _c(c) -> Column:
 def obs_time(date_text) -> Column:
     """Timestamp (no time zone) of a yyyyMMddHHmmss text, or null when it is not a real time.
 
-    Only a text of exactly 14 digits is accepted; the parser rejects impossible
-    days, hours, minutes and seconds, so a day is never found as a substring.
+    Only a text of exactly 14 digits is accepted, and the timestamp is built
+    from its fields, which rejects impossible days, hours and minutes; second
+    60 is rejected too rather than rolled into the next minute. A day is
+    never found as a substring.
     """
     d = _c(date_text)
-    parsed = F.try_to_timestamp(d, F.lit("yyyyMMddHHmmss"))
-    wall = F.make_timestamp_ntz(
+    shaped = d.rlike(COMPACT_TIME_PATTERN) & (F.substring(d, 13, 2) < F.lit("60"))
+    wall = F.try_make_timestamp_ntz(
         F.substring(d, 1, 4).cast("int"),
         F.substring(d, 5, 2).cast("int"),
         F.substring(d, 7, 2).cast("int"),
@@ -42,7 +44,7 @@ def obs_time(date_text) -> Column:
         F.substring(d, 11, 2).cast("int"),
         F.substring(d, 13, 2).cast("decimal(8,6)"),
     )
-    return F.when(d.rlike(COMPACT_TIME_PATTERN) & parsed.isNotNull(), wall)
+    return F.when(shaped, wall)
 
 
 def obs_day(date_text) -> Column:
