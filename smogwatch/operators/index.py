@@ -5,7 +5,7 @@ attempts, retries and exact copies. The chosen answer of a commune-day is its
 latest successful answer that carries an index.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions import parsing as P
@@ -164,3 +164,22 @@ def land_responses_frame(responses: DataFrame) -> DataFrame:
         P.iso_date(F.col("indices.date")).alias("date_indice"),
         P.month_start("date").alias("month"),
     )
+
+
+def pollution_episodes(responses: DataFrame, prefix: str = "M") -> DataFrame:
+    """Runs of consecutive alert days per commune: first and last day, length and peak index value.
+
+    Gaps and islands: among a commune's alert days in date order, the day
+    minus its rank is the same for every day of one run. The window holds
+    one chosen answer per alert day of a single commune, so its size is
+    bounded by the span of days, whatever the number of answers landed.
+    """
+    alerts = labelled_index(responses, prefix).where(F.col("qualificatif") == 0)
+    rank = F.row_number().over(Window.partitionBy("commune").orderBy("date"))
+    keyed = alerts.select("commune", "date", "valeur", F.date_sub("date", rank).alias("run"))
+    return keyed.groupBy("commune", "run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("valeur").alias("max_valeur"),
+    ).select("commune", "start_date", "end_date", "n_days", "max_valeur")

@@ -243,3 +243,31 @@ def preview(ex: DataFrame, n: int = 10, features=FEATURES) -> DataFrame:
     order = [F.col("date_indice").asc_nulls_last(), F.col("insee").asc_nulls_first(), F.col("label").asc()]
     order += [F.col(f).asc() for f in features]
     return ex.select("insee", "date_indice", "label", *features).orderBy(*order).limit(n)
+
+
+def feature_label_correlation(ex: DataFrame, features=FEATURES) -> DataFrame:
+    """Per feature: Pearson correlation with the label and the feature's mean in each class.
+
+    One aggregation over the examples computes every feature's statistics
+    side by side (combined map-side); only its single result row is turned
+    into one row per feature. The correlation is null when a side has no
+    spread.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for f in features:
+        aggs += [
+            F.corr(f, "label").alias(f"{f}__corr"),
+            F.avg(F.when(F.col("label") == 0, F.col(f))).alias(f"{f}__alert"),
+            F.avg(F.when(F.col("label") == 1, F.col(f))).alias(f"{f}__ok"),
+        ]
+    row = ex.agg(*aggs)
+    per_feature = F.explode(F.array(*[
+        F.struct(
+            F.lit(f).alias("feature"),
+            F.when(~F.isnan(F.col(f"{f}__corr")), F.col(f"{f}__corr")).alias("corr"),
+            F.col(f"{f}__alert").alias("mean_alert"),
+            F.col(f"{f}__ok").alias("mean_ok"),
+        )
+        for f in features
+    ])).alias("s")
+    return row.select("n", per_feature).select("s.feature", "n", "s.corr", "s.mean_alert", "s.mean_ok")

@@ -324,3 +324,27 @@ def approx_measure_quantiles(readings: DataFrame, accuracy: int = 10000) -> Data
     return t.groupBy("numer_sta").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("t", [0.5, 0.9], accuracy).alias("q")
     ).select("numer_sta", "n", F.col("q")[0].alias("t_p50"), F.col("q")[1].alias("t_p90"))
+
+
+def temperature_anomalies(daily: DataFrame) -> DataFrame:
+    """Each station-day's mean temperature against the station's climate for that calendar month.
+
+    The climate is the mean and sample standard deviation of the station's
+    daily mean temperatures in the same calendar month over all years, and
+    ``z`` is the day's distance from it in standard deviations (null
+    without spread). The window is keyed by station and calendar month, so
+    it holds at most 31 days per year of span for one station, however many
+    readings that station sent.
+    """
+    d = daily.where(F.col("t").isNotNull()).select("insee", "date", "t", F.month("date").alias("month_of_year"))
+    w = Window.partitionBy("insee", "month_of_year")
+    mean, std = F.avg("t").over(w), F.stddev_samp("t").over(w)
+    scored = d.select(
+        "insee", "date", "month_of_year", "t",
+        F.count(F.lit(1)).over(w).alias("n_days"), mean.alias("clim_mean"), std.alias("clim_std"),
+    )
+    z = F.when(F.col("clim_std") > 0, (F.col("t") - F.col("clim_mean")) / F.col("clim_std"))
+    return scored.select(
+        "insee", "date", F.col("month_of_year").cast("int").alias("month_of_year"), "t", "n_days",
+        "clim_mean", "clim_std", z.alias("z"),
+    )

@@ -59,3 +59,8 @@ def land_responses(spark: SparkSession, root: str, out: str | None = None) -> Da
         "commune", "date", "status", "fetched_at", "has_index", "valeur", "couleur_html", "word",
         "type_valeur", "date_indice", "month",
     )
+
+
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive alert days per commune, one row per episode."""
+    return I.pollution_episodes(scan_index(spark, root))

@@ -174,3 +174,8 @@ def monthly_feature_means(spark: SparkSession, root: str) -> DataFrame:
         *[F.avg(f).alias(f"mean_{f}") for f in FEATURES],
         F.avg((F.col("label") == 0).cast("double")).alias("alert_share"),
     )
+
+
+def feature_label_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each model feature moves with the alert label, and its mean per class."""
+    return M.feature_label_correlation(examples(spark, root))

@@ -118,3 +118,8 @@ def approx_stations_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_measure_quantiles(tables.readings(spark, root))
+
+
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each station-day's mean temperature is for that station and calendar month."""
+    return R.temperature_anomalies(R.daily_means(tables.readings(spark, root)))
