@@ -179,3 +179,27 @@ def monthly_feature_means(spark: SparkSession, root: str) -> DataFrame:
 def feature_label_correlation(spark: SparkSession, root: str) -> DataFrame:
     """How strongly each model feature moves with the alert label, and its mean per class."""
     return M.feature_label_correlation(examples(spark, root))
+
+
+def monthly_test_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy and alert recall of the classifier per month of the index day, to watch for drift.
+
+    The model is fitted once on the training examples; the test examples are
+    scored with its parameters as column expressions and counted per month in
+    one aggregation.
+    """
+    split = split_examples(spark, root)
+    scored = fitted(split).transform(_test(split))
+    hit = (F.col("label") == F.col("prediction")).cast("long")
+    alert = F.col("label") == 0
+    per_month = scored.groupBy(F.trunc("date_indice", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sum(hit).alias("n_correct"),
+        F.sum(alert.cast("long")).alias("n_alert"),
+        F.sum((alert & (F.col("prediction") == 0)).cast("long")).alias("n_alert_found"),
+    )
+    return per_month.select(
+        "month", "n_test", "n_correct", "n_alert", "n_alert_found",
+        (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
+        F.when(F.col("n_alert") > 0, F.col("n_alert_found") / F.col("n_alert")).alias("alert_recall"),
+    )
