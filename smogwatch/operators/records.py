@@ -159,3 +159,25 @@ __all__ = [
     "conform_archive", "history_rows", "message_dedupe", "late_messages", "classify_messages",
     "hourly_topic_counts", "live_records",
 ]
+
+
+EVE_MEASURES = ["t", "td", "u", "ff", "pmer", "rr6"]
+
+
+def episode_eve_weather(daily: DataFrame, stations: DataFrame, episodes: DataFrame,
+                        measures=EVE_MEASURES) -> DataFrame:
+    """Per commune: its stations' mean weather on the eve of pollution episodes against all other days.
+
+    The eve of an episode is the day before its first alert day. Station-day
+    weather takes its commune from the site list and is marked when it falls
+    on an eve; one aggregation per commune then averages both groups side by
+    side, combined map-side, so a commune with many stations never gathers
+    its days in one task.
+    """
+    eves = episodes.select("commune", F.date_sub("start_date", 1).alias("date"), F.lit(True).alias("is_eve"))
+    weather = daily.join(stations.select("insee", "commune"), "insee").join(eves, ["commune", "date"], "left")
+    eve = F.coalesce(F.col("is_eve"), F.lit(False))
+    aggs = [F.sum(eve.cast("long")).alias("n_eve_days"), F.sum((~eve).cast("long")).alias("n_other_days")]
+    for m in measures:
+        aggs += [F.avg(F.when(eve, F.col(m))).alias(f"eve_{m}"), F.avg(F.when(~eve, F.col(m))).alias(f"other_{m}")]
+    return weather.groupBy("commune").agg(*aggs)

@@ -144,3 +144,9 @@ def missing_index_days(spark: SparkSession, root: str) -> DataFrame:
         .when(F.col("ok") == 0, "no_index")
     )
     return joined.select("insee", "date", "commune", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def episode_eve_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Which weather precedes pollution episodes: eve-of-episode means against other days, per commune."""
+    rd, stations, resp = _inputs(spark, root)
+    return REC.episode_eve_weather(R.daily_means(rd), stations, I.pollution_episodes(resp))
