@@ -61,14 +61,16 @@ def stream_archive(spark: SparkSession, root: str, table: str | None = None) ->
     return A.scan_archive(spark, table)
 
 
-def stream_resume(spark: SparkSession, root: str, first_batches: int = 3) -> DataFrame:
+def stream_resume(spark: SparkSession, root: str, first_batches: int = 2,
+                  files_per_batch: int = 8) -> DataFrame:
     """Run the archive stream for a few micro-batches, stop it, restart it from its checkpoint, drain.
 
-    The log is landed as monthly segments so the stream has many micro-batches
-    to stop between; the restart reuses the same checkpoint and table.
+    The log is landed as monthly segments, read a few segment files per
+    micro-batch, so the stream has several batches to stop between; the
+    restart reuses the same checkpoint and table.
     """
     log = land_topic_log(tables.messages(spark, root), session.run_dir(spark, "topic-log"))
-    source = segment_source(log)
+    source = segment_source(log, files_per_batch)
     table = session.table_name("archive")
     checkpoint = session.run_dir(spark, f"{table}-checkpoint")
     start_archive(spark, source, table, checkpoint, drain=True, max_batches=first_batches)
