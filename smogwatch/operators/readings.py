@@ -183,18 +183,45 @@ def in_month_file(readings: DataFrame) -> DataFrame:
     )
 
 
-def typed_readings(readings: DataFrame) -> DataFrame:
-    """Valid-time readings with parsed time, day, the 13 measures as doubles and the observed month."""
-    timed = with_time(readings)
-    return timed.select(
-        "numer_sta", "obs_time", "day", *[P.measure_double(m).alias(m) for m in MEASURES],
-        "source_file", P.month_start("day").alias("month"),
+LANDED, QUARANTINED = "landed", "quarantine"
+
+
+def landing_rows(readings: DataFrame) -> DataFrame:
+    """Every reading tagged with its landing target, so both targets are written in one pass.
+
+    A valid-time row carries its parsed time, day, observed month and the 13
+    measures as doubles; a row with an unusable time keeps every other input
+    column unchanged (as ``raw_<column>``, in input order) and the reason. The
+    columns a target does not use are null, which Parquet stores almost for
+    free.
+    """
+    t = P.obs_time("date")
+    ok = t.isNotNull()
+    kept = [c for c in readings.columns if c not in ("numer_sta", "date", "source_file")]
+    return readings.select(
+        "numer_sta", "date", t.alias("obs_time"), F.to_date(t).alias("day"),
+        *[F.when(ok, P.measure_double(m)).alias(m) for m in MEASURES],
+        *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in kept],
+        "source_file",
+        F.when(ok, F.lit(LANDED)).otherwise(F.lit(QUARANTINED)).alias("target"),
+        F.when(~ok, F.lit("bad_time")).alias("reason"),
+        P.month_start(F.to_date(t)).alias("month"),
     )
 
 
-def bad_time_rows(readings: DataFrame) -> DataFrame:
-    """Readings whose time text is not a real yyyyMMddHHmmss time, unchanged, with the reason."""
-    return readings.where(P.obs_time("date").isNull()).withColumn("reason", F.lit("bad_time"))
+def landed_readings(tagged: DataFrame) -> DataFrame:
+    """The typed table of a landing: valid-time rows with their month."""
+    return tagged.where(F.col("target") == LANDED).select(
+        "numer_sta", "obs_time", "day", *MEASURES, "source_file", "month"
+    )
+
+
+def quarantined_readings(tagged: DataFrame) -> DataFrame:
+    """The quarantine of a landing: rows with an unusable time, as they arrived, with the reason."""
+    raw = [c for c in tagged.columns if c.startswith("raw_")]
+    return tagged.where(F.col("target") == QUARANTINED).select(
+        "numer_sta", "date", *[F.col(c).alias(c[len("raw_"):]) for c in raw], "source_file", "reason"
+    )
 
 
 def reading_status(readings: DataFrame, sites: DataFrame) -> DataFrame:

@@ -70,17 +70,18 @@ def _sites(spark: SparkSession, root: str) -> DataFrame:
 def land_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land readings as a typed table partitioned by observed month; bad-time rows go to a quarantine.
 
-    Both outputs are written in one pass over the input: rows are tagged
-    with their landing target and written partitioned by it, then the typed
-    table is read back with partition pruning on the target.
+    Both outputs are written in one pass over the input: every row is tagged
+    with its landing target and written partitioned by target and month, and
+    the typed table is read back with partition pruning on the target.
     """
     out = out or session.run_dir(spark, "landed-readings")
-    raw = tables.readings(spark, root)
-    R.bad_time_rows(raw).write.mode("append").parquet(f"{out}/quarantine")
-    R.typed_readings(raw).write.mode("append").partitionBy("month").parquet(f"{out}/readings")
-    return spark.read.parquet(f"{out}/readings").select(
-        "numer_sta", "obs_time", "day", *MEASURES, "source_file", "month"
-    )
+    R.landing_rows(tables.readings(spark, root)).write.mode("append").partitionBy("target", "month").parquet(out)
+    return R.landed_readings(spark.read.parquet(out))
+
+
+def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined rows of a landing written to ``out``."""
+    return R.quarantined_readings(spark.read.parquet(out))
 
 
 def quarantine_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

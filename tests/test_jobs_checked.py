@@ -273,7 +273,9 @@ def test_land_readings_keeps_every_valid_time_row(spark, folder, tmp_path):
     wrong_month = landed.where(F.col("month") != F.trunc("day", "month")).count()
     assert wrong_month == 0
     assert landed.where(F.to_date("obs_time") != F.col("day")).count() == 0
-    bad = spark.read.parquet(f"{out}/quarantine")
+    bad = readings.landed_quarantine(spark, out)
     raw = spark.read.parquet(os.path.join(root, "synop_readings.parquet"))
     assert bad.count() + landed.count() == raw.count()
     assert {r["reason"] for r in bad.select("reason").distinct().collect()} <= {"bad_time"}
+    unusable = raw.where(~F.col("date").rlike(r"^[0-9]{14}$") | F.col("date").isNull())
+    assert unusable.exceptAll(bad.drop("reason")).count() == 0
