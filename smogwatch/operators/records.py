@@ -181,3 +181,36 @@ def episode_eve_weather(daily: DataFrame, stations: DataFrame, episodes: DataFra
     for m in measures:
         aggs += [F.avg(F.when(eve, F.col(m))).alias(f"eve_{m}"), F.avg(F.when(~eve, F.col(m))).alias(f"other_{m}")]
     return weather.groupBy("commune").agg(*aggs)
+
+
+def station_commune_coverage(reading_days: DataFrame, stations: DataFrame, idx: DataFrame,
+                             start, end) -> DataFrame:
+    """Per commune and month: how many of its site stations had weather on each index day.
+
+    ``reading_days`` holds the distinct (insee, date) pairs that have at least
+    one valid reading. Every site station is placed on every index day of its
+    commune in [start, end]; counting per commune-day first (combined
+    map-side) and then per month tells which communes' alerts rest on a
+    single station.
+    """
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    index_days = idx.where(F.col("date").between(s, e)).select("commune", "date").distinct()
+    n_stations = stations.groupBy("commune").agg(F.count(F.lit(1)).alias("n_stations"))
+    placed = (
+        stations.select("insee", "commune").join(index_days, "commune")
+        .join(reading_days.select("insee", "date", F.lit(1).alias("seen")), ["insee", "date"], "left")
+    )
+    per_day = placed.groupBy("commune", "date").agg(F.count("seen").alias("with_weather"))
+    per_month = per_day.join(n_stations, "commune").groupBy(
+        "commune", F.trunc("date", "month").alias("month"), "n_stations"
+    ).agg(
+        F.count(F.lit(1)).alias("index_days"),
+        F.sum("with_weather").alias("station_days_with_weather"),
+        F.sum((F.col("with_weather") == 0).cast("long")).alias("days_no_weather"),
+        F.sum((F.col("with_weather") == 1).cast("long")).alias("days_one_station"),
+        F.sum((F.col("with_weather") == F.col("n_stations")).cast("long")).alias("days_all_stations"),
+    )
+    return per_month.select(
+        "commune", "month", "n_stations", "index_days", "station_days_with_weather",
+        "days_no_weather", "days_one_station", "days_all_stations",
+    )

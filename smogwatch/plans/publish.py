@@ -150,3 +150,12 @@ def episode_eve_weather(spark: SparkSession, root: str) -> DataFrame:
     """Which weather precedes pollution episodes: eve-of-episode means against other days, per commune."""
     rd, stations, resp = _inputs(spark, root)
     return REC.episode_eve_weather(R.daily_means(rd), stations, I.pollution_episodes(resp))
+
+
+def station_commune_coverage(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Per commune and month, how many of its site stations had weather on its index days."""
+    rd, stations, resp = _inputs(spark, root)
+    days = R.parse_day(rd).where(F.col("day").isNotNull()).select(
+        F.col("numer_sta").alias("insee"), F.col("day").alias("date")
+    ).distinct()
+    return REC.station_commune_coverage(days, stations, I.flatten_index(resp), start, end)
