@@ -23,7 +23,6 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 #: How byte-level BPE vocabularies split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 300_000
 
 
 def load_vocabulary(spec: str) -> tiktoken.Encoding:
@@ -37,34 +36,6 @@ def load_vocabulary(spec: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
-class WordTokenizer:
-    """Token ids of whole texts, as bytes; words that were met before are looked up.
-
-    A single space always begins a new token, so the parts between single
-    spaces can be encoded apart. Texts with runs of spaces are encoded whole.
-    """
-
-    def __init__(self, encoding: tiktoken.Encoding, dtype: type):
-        encode = lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype).tobytes()
-
-        class Words(dict):
-            def __missing__(self, word: str) -> bytes:
-                ids = encode(" " + word)
-                if len(word) <= 64:
-                    if len(self) >= REMEMBERED_WORDS:
-                        self.clear()
-                    self[word] = ids
-                return ids
-
-        self._encode, self._known = encode, Words()
-
-    def ids(self, text: str) -> bytes:
-        if "  " in text:
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return (self._encode(first) if first else b"") + b"".join(map(self._known.__getitem__, rest))
-
-
 def tokenize(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     """``doc_id``, the document's ``tokens`` (ids, then the end-of-document id) and its place in its task's stream.
 
@@ -76,17 +47,18 @@ def tokenize(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(spec)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_vocabulary(shared.value)
-        dtype = np.dtype("<u2" if encoding.max_token_value < 1 << 16 else "<u4")
-        words, end, place = WordTokenizer(encoding, dtype), np.array([END_OF_DOCUMENT], dtype).tobytes(), 0
+        encoding, place = load_vocabulary(shared.value), 0
+        kind = "<u2" if encoding.max_token_value < 1 << 16 else "<u4"
+        size, end = np.dtype(kind).itemsize, np.array([END_OF_DOCUMENT], kind).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                tokens = [words.ids(t or "") + end for t in part.column("text").to_pylist()]
-                n = np.array([len(t) // dtype.itemsize for t in tokens], np.int64)
+                tokens = [encoding.encode_to_numpy(t or "", allowed_special="all").astype(kind).tobytes() + end
+                          for t in part.column("text").to_pylist()]
+                n = np.array([len(t) // size for t in tokens], np.int64)
                 yield pa.record_batch(
                     [part.column("doc_id"), part.column("part"), pa.array(place + np.cumsum(n) - n), pa.array(n),
-                     pa.array([dtype.itemsize] * len(n), pa.int32()), pa.array(tokens, pa.binary())],
+                     pa.array([size] * len(n), pa.int32()), pa.array(tokens, pa.binary())],
                     ["doc_id", "part", "place", "n_tokens", "id_bytes", "tokens"],
                 )
                 place += int(n.sum())
