@@ -7,7 +7,8 @@ inflected insult that no training text holds still scores by the n-grams it
 shares with known ones. A document scores as its most toxic passage.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -25,10 +26,12 @@ REMEMBERED_WORDS = 400_000
 
 
 def grams(word: bytes) -> list[int]:
-    """Buckets of a word and of its 3- to 5-character n-grams, with marks at both ends."""
-    w = f"<{word.decode('utf-8', 'replace').lower()}>"
-    parts = {w, *(w[i : i + n] for n in (3, 4, 5) for i in range(len(w) - n + 1))}
-    return [crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
+    """Buckets of a word and of its parts of 3 to 5 UTF-8 bytes, with marks at both ends."""
+    if not word.isascii():
+        word = word.decode("utf-8", "replace").lower().encode()
+    w = b"<" + word + b">"
+    starts = range(len(w) - 2)
+    return [crc32(w) % BUCKETS] + [crc32(w[i : i + n]) % BUCKETS for n in (3, 4, 5) for i in starts[: len(w) - n + 1]]
 
 
 def passage_starts(n_words: int) -> np.ndarray:
@@ -114,7 +117,8 @@ class SubwordModel:
         vectors, weights, bias = params
         return cls(vectors @ (weights[:, 1] - weights[:, 0]), bias[1] - bias[0])
 
-    def scorer(self):
+    @cached_property
+    def score(self) -> Callable[[bytes | None], float]:
         """A function from a text's bytes to its score; it remembers the words it has met."""
         bucket_scores, bias = self.bucket_scores.tolist(), self.bias
 
@@ -156,9 +160,8 @@ def score_toxicity(documents: DataFrame, model: SubwordModel, threshold: float =
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        one = shared.value.scorer()
         for batch in texts:
-            yield pd.Series([one(t) for t in batch], dtype="float64")
+            yield pd.Series([shared.value.score(t) for t in batch], dtype="float64")
 
     scored = documents.withColumn("score", score(F.col("text").cast("binary")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
