@@ -48,7 +48,7 @@ def _spread(rows: np.ndarray, to: np.ndarray, size: int) -> np.ndarray:
 class _Batch:
     """Some labelled texts, cut into passages, as index arrays from documents down to n-grams."""
 
-    def __init__(self, rows: list[tuple[bytes, int]], known: dict[bytes, list[int]]):
+    def __init__(self, rows: list[tuple[bytes, int]], known: dict[bytes, bytes]):
         ids: dict[bytes, int] = {}
         word_of, self.lengths, doc_starts = [], [], []
         for text, _ in rows:
@@ -56,14 +56,16 @@ class _Batch:
             words = text.translate(LETTERS_AND_DIGITS).split() or [b""]
             word_of += [ids.setdefault(w, len(ids)) for w in words]
             self.lengths += np.diff(passage_starts(len(words)), append=len(words)).tolist()
-        by_word = [known[w] if w in known else known.setdefault(w, grams(w)) for w in ids]
-        self.y, self.word_of, self.lengths = np.array([y for _, y in rows]), np.array(word_of), np.array(self.lengths)
+        by_word = [known[w] if w in known else known.setdefault(w, np.array(grams(w), np.int32).tobytes()) for w in ids]
+        self.y, self.word_of = np.array([y for _, y in rows]), np.array(word_of, np.int32)
+        self.lengths = np.array(self.lengths, np.int32)
         self.starts, self.doc_starts = np.cumsum(self.lengths) - self.lengths, np.array(doc_starts)
-        self.passage_of = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.doc_of = np.repeat(np.arange(len(rows)), np.diff([*doc_starts, len(self.lengths)]))
-        self.n_grams = np.array([len(g) for g in by_word])
-        self.gram_of, self.gram_starts = np.concatenate(by_word), np.cumsum(self.n_grams) - self.n_grams
-        self.owner = np.repeat(np.arange(len(ids)), self.n_grams)
+        self.passage_of = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        self.doc_of = np.repeat(np.arange(len(rows), dtype=np.int32), np.diff([*doc_starts, len(self.lengths)]))
+        self.n_grams = np.array([len(g) // 4 for g in by_word], np.int32)
+        self.gram_of = np.frombuffer(b"".join(by_word), np.int32)
+        self.gram_starts = np.cumsum(self.n_grams) - self.n_grams
+        self.owner = np.repeat(np.arange(len(ids), dtype=np.int32), self.n_grams)
 
     def gradients(self, vectors: np.ndarray, weights: np.ndarray, bias: np.ndarray, every_passage: bool) -> tuple:
         """Of the cross-entropy of every passage, or of each document's most toxic one."""
