@@ -53,7 +53,7 @@ class RunHashes:
         n = len(symbols)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((symbols.astype(np.uint64) + np.uint64(1))
                                                                       * _powers(base, n), dtype=np.uint64)])
-        self.back = _powers(pow(base, -1, 1 << 64), n + 1)
+        self.back = _powers(pow(base, -1, 1 << 64), n + 2)
         self.forth = _powers(base, n + 1)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -92,7 +92,7 @@ class SubwordModel:
 
     @classmethod
     def fit(cls, rows: list[tuple[bytes, int]], dim: int = 4, epochs: int = 12, rate: float = 0.05, decay: float = 0.1, seed: int = 7):
-        """Train n-gram vectors and softmax jointly, in small batches.
+        """Train n-gram vectors and softmax jointly, in small batches; few texts get more epochs, for at least 100 steps.
 
         The first quarter of the epochs teaches every passage its document's
         label; the rest only each document's most toxic passage, as that is
@@ -107,7 +107,7 @@ class SubwordModel:
         batches = [_Batch([rows[i] for i in order[at : at + 256]], known) for at in range(0, len(rows), 256)]
         params = [np.zeros((BUCKETS, dim)), rng.normal(size=(dim, 2)), np.zeros(2)]
         first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-        step = 0
+        step, epochs = 0, max(epochs, 100 // len(batches))
         for epoch in range(epochs):
             for batch in batches:
                 step += 1
