@@ -7,13 +7,10 @@ from pyspark.sql import types as T
 from smogwatch.functions import parsing as P
 from smogwatch.schemas import MEASURES, RECORD_FIELDS
 
-CORRUPT = "_corrupt_record"
-
 # Every record field is captured as text first; JSON numbers keep their literal
 # text, so quoted and bare numbers decode alike and a bad field nulls only itself.
-TEXT_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in RECORD_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
-)
+TEXT_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_record(*fields: str) -> Column:
@@ -22,14 +19,19 @@ def encode_record(*fields: str) -> Column:
 
 
 def parsed_text(value) -> Column:
-    """The payload parsed into text fields, with the corrupt-record marker."""
+    """The payload's fields as text, or null if it isn't exactly one JSON object.
+
+    The parser stops at the end of the first value it finds. Inside an array it
+    has to read on, so text after the object is an error or a second element.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v, TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    found = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(TEXT_SCHEMA), STRICT)
+    return F.when((F.size(found) == 1) & v.rlike(r"\}\s*\z"), F.get(found, 0))
 
 
 def is_object(parsed: str = "j") -> Column:
     """True when the payload parsed as one JSON object."""
-    return F.col(parsed).isNotNull() & F.col(f"{parsed}.{CORRUPT}").isNull()
+    return F.col(parsed).isNotNull()
 
 
 def whole_number(text) -> Column:

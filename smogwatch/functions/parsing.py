@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Compact observation time yyyyMMddHHmmss.
-COMPACT_TIME_PATTERN = r"^[0-9]{14}$"
+COMPACT_TIME_PATTERN = r"^[0-9]{14}\z"
 # A JSON number, which may carry an exponent, or the same as text.
-JSON_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # White space removed around a number before it is parsed.
 WHITESPACE = " \t\r\n\f"
 # The text that marks a missing measure in the landed files.
@@ -124,7 +124,7 @@ def reading_file_name(day) -> Column:
 def iso_date(text) -> Column:
     """Strict ISO yyyy-MM-dd date, null when invalid."""
     t = _c(text)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def number(text) -> Column:
@@ -138,11 +138,3 @@ def alert_label(word, prefix: str = "M") -> Column:
     return F.when(w.isNull(), F.lit(None).cast("int")).otherwise(
         F.when(w.startswith(prefix), F.lit(0)).otherwise(F.lit(1))
     )
-
-
-def alert_label_from_words(word, alert_words) -> Column:
-    """0 when the word is one of the given alert words, else 1; null for null."""
-    w = _c(word)
-    return F.when(w.isNull(), F.lit(None).cast("int")).otherwise(
-        F.when(w.isin(list(alert_words)), F.lit(0)).otherwise(F.lit(1))
-    )

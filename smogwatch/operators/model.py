@@ -124,9 +124,9 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, ", ".join(cols))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the parameters as one JSON line, readable by the scoring job."""
+        """Write the parameters as one JSON line, readable by the scoring job, to a new folder."""
         body = json.dumps(self.__dict__)
-        spark.createDataFrame([(body,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+        spark.createDataFrame([(body,)], "value string").coalesce(1).write.text(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> NaiveBayesModel:
@@ -175,25 +175,6 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0, features=FEATURES)
     )
 
 
-def fit_spark_ml(train: DataFrame, smoothing: float = 1.0, features=FEATURES) -> NaiveBayesModel:
-    """The same fit through Spark ML's NaiveBayes, for cross-checking and its model format."""
-    from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import VectorAssembler
-
-    classes = sorted(r[0] for r in train.select(F.col("label").cast("int")).distinct().collect())
-    if len(classes) < 2:
-        raise ValueError("training set has a single class")
-    vec = VectorAssembler(inputCols=list(features), outputCol="features_vec").transform(train)
-    ml = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol="features_vec",
-                    labelCol="label").fit(vec)
-    theta = ml.theta.toArray().tolist()
-    counts = {r["class"]: r["n"] for r in class_sums(train, features).collect()}
-    return NaiveBayesModel(
-        classes=classes, counts=[counts[c] for c in classes], priors=list(ml.pi.toArray()),
-        thetas=theta, features=list(features),
-    )
-
-
 def predict_batch(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows)
 

@@ -97,10 +97,15 @@ def site_stations(sites: DataFrame) -> DataFrame:
     return sites.where(F.col("commune").isNotNull()).select("insee", "commune")
 
 
+def between_days(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Readings whose time text lies in [start, end], by plain text comparison, which reaches the scan."""
+    after = end + dt.timedelta(days=1)
+    return readings.where((F.col("date") >= f"{start:%Y%m%d}") & (F.col("date") < f"{after:%Y%m%d}"))
+
+
 def filter_station_day(readings: DataFrame, stations: DataFrame, start, end) -> DataFrame:
     """Readings of the given stations (an ``insee`` column) whose parsed day lies in [start, end]."""
-    day = P.obs_day("date")
-    kept = readings.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    kept = between_days(readings, start, end).where(P.obs_day("date").isNotNull())
     return kept.join(
         stations.select(F.col("insee").alias("numer_sta")).distinct(), "numer_sta", "left_semi"
     ).select(*READING_COLUMNS)
@@ -160,15 +165,13 @@ def scan_month_range(readings: DataFrame, first_month: str, last_month: str) ->
     groups; the exact test is on the parsed month.
     """
     lo, hi = month_bounds(first_month, last_month)
-    fm = P.file_month("source_file")
-    return (
-        readings.where(
-            (F.col("source_file") >= F.lit(f"synop.{lo:%Y%m}"))
-            & (F.col("source_file") < F.lit(f"synop.{hi:%Y%m}"))
-        )
-        .where((fm >= F.lit(lo)) & (fm < F.lit(hi)))
-        .select(*READING_COLUMNS, fm.alias("file_month"))
-    )
+    return in_files_of(readings, lo, hi).select(*READING_COLUMNS, P.file_month("source_file").alias("file_month"))
+
+
+def in_files_of(readings: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Rows of the monthly files of [lo, hi), both the first day of a month."""
+    name, month = F.col("source_file"), P.file_month("source_file")
+    return readings.where((name >= f"synop.{lo:%Y%m}") & (name < f"synop.{hi:%Y%m}") & (month >= lo) & (month < hi))
 
 
 def file_months(readings: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def quarantined_readings(tagged: DataFrame) -> DataFrame:
 
 
 def reading_status(readings: DataFrame, sites: DataFrame) -> DataFrame:
-    """First failing check of every reading: bad_time, unknown_station, bad_value, no_measures, else ok.
+    """Every reading, as it came, with its first failing check: bad_time, unknown_station, bad_value, no_measures, else ok.
 
     Station membership is a left join to the site list, which is a small
     dimension keyed by station; Catalyst broadcasts it when it fits the
@@ -243,7 +246,7 @@ def reading_status(readings: DataFrame, sites: DataFrame) -> DataFrame:
         .when(all_mq, "no_measures")
         .otherwise("ok")
     )
-    return joined.select("numer_sta", "date", "source_file", status.alias("status"))
+    return joined.select(*readings.columns, status.alias("status"))
 
 
 def readings_quality_report(readings: DataFrame) -> DataFrame:

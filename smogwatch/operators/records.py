@@ -18,12 +18,13 @@ from smogwatch.schemas import (
 INDEX_COLUMNS = ["valeur", "couleur_html", "qualificatif", "type_valeur", "date_indice"]
 
 
-def enrich(daily: DataFrame, grid: DataFrame, responses: DataFrame, keep_no_index: bool = False,
+def enrich(daily: DataFrame, stations: DataFrame, responses: DataFrame, keep_no_index: bool = False,
            prefix: str = "M") -> DataFrame:
     """Attach each station-day's chosen index and label to its daily weather.
 
-    ``grid`` lists the wanted station-days (insee, commune, date). Only
-    station-days whose commune has a chosen answer that day are kept; with
+    ``stations`` lists stations and their communes, ``responses`` the index
+    answers of the wanted days. A station-day is kept if its commune has a
+    chosen answer that day; with
     ``keep_no_index`` also those whose successful answers all lacked an index,
     with null index columns. Days with no readings keep null weather.
     """
@@ -33,7 +34,7 @@ def enrich(daily: DataFrame, grid: DataFrame, responses: DataFrame, keep_no_inde
             "commune", "date", *[F.lit(None).cast(idx.schema[c].dataType).alias(c) for c in INDEX_COLUMNS]
         )
         idx = idx.unionByName(empty)
-    indexed = grid.join(idx, ["commune", "date"], "inner")
+    indexed = stations.join(idx, "commune")
     return indexed.join(daily, ["insee", "date"], "left").select(*RECORD_FIELDS)
 
 
@@ -114,9 +115,9 @@ def late_messages(messages: DataFrame, min_lag_days: int = 1) -> DataFrame:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Decode status of every message: the first failing check, else ok."""
+    """Every message with its decode status: the first failing check, else ok."""
     parsed = messages.select(
-        "topic", "kafka_partition", "kafka_offset", "value", codec.parsed_text("value").alias("j")
+        "topic", "kafka_partition", "kafka_offset", "msg_ts", "value", codec.parsed_text("value").alias("j")
     )
     insee_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.insee", "variant"))
     valeur = codec.P.number(F.col("j.valeur"))
@@ -130,15 +131,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return parsed.select(
-        "topic", "kafka_partition", "kafka_offset", status.alias("status"),
+        "topic", "kafka_partition", "kafka_offset", "msg_ts", "value", status.alias("status"),
         F.coalesce(F.char_length("value"), F.lit(0)).cast("int").alias("payload_chars"),
     )
 
 
 def hourly_topic_counts(messages: DataFrame) -> DataFrame:
     """Messages, decodable messages and payload bytes per topic and broker hour."""
+    parts = [part("msg_ts") for part in (F.year, F.month, F.day, F.hour)]
+    hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0).cast("decimal(8,6)"))
     parsed = messages.select(
-        "topic", F.date_trunc("hour", "msg_ts").cast("timestamp_ntz").alias("hour_start"), "value",
+        "topic", hour.alias("hour_start"), "value",
         codec.parsed_text("value").alias("j"),
     )
     return parsed.groupBy("topic", "hour_start").agg(
@@ -183,18 +186,16 @@ def episode_eve_weather(daily: DataFrame, stations: DataFrame, episodes: DataFra
     return weather.groupBy("commune").agg(*aggs)
 
 
-def station_commune_coverage(reading_days: DataFrame, stations: DataFrame, idx: DataFrame,
-                             start, end) -> DataFrame:
+def station_commune_coverage(reading_days: DataFrame, stations: DataFrame, idx: DataFrame) -> DataFrame:
     """Per commune and month: how many of its site stations had weather on each index day.
 
     ``reading_days`` holds the distinct (insee, date) pairs that have at least
     one valid reading. Every site station is placed on every index day of its
-    commune in [start, end]; counting per commune-day first (combined
+    commune; counting per commune-day first (combined
     map-side) and then per month tells which communes' alerts rest on a
     single station.
     """
-    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
-    index_days = idx.where(F.col("date").between(s, e)).select("commune", "date").distinct()
+    index_days = idx.where(F.col("date").isNotNull()).select("commune", "date").distinct()
     n_stations = stations.groupBy("commune").agg(F.count(F.lit(1)).alias("n_stations"))
     placed = (
         stations.select("insee", "commune").join(index_days, "commune")

@@ -13,7 +13,7 @@ from smogwatch.functions import codec
 from smogwatch.operators import records as REC
 from smogwatch.plans import model as PM
 from smogwatch.plans import publish as PUB
-from smogwatch.schemas import ARCHIVE_COLUMNS, HISTORY_TOPIC, LIVE_TOPIC
+from smogwatch.schemas import ARCHIVE_COLUMNS, HISTORY_TOPIC, LIVE_TOPIC, MESSAGE_SCHEMA
 from smogwatch.sources import archive as A
 from smogwatch.sources import tables
 from smogwatch.sources.topics import TopicSink, TopicSource, read_published, stream_topics, write_text
@@ -36,9 +36,7 @@ def topic_source(spark: SparkSession, root: str, topics: str = f"{HISTORY_TOPIC}
     q = (stream.writeStream.format("parquet").option("path", f"{out}/data")
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/data").select(
-        "topic", "kafka_partition", "kafka_offset", "msg_ts", "value"
-    )
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/data")
 
 
 def decode_json(spark: SparkSession, root: str) -> DataFrame:
@@ -89,10 +87,10 @@ def message_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_messages_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Classify every message; the classification is written partitioned by status and read back.
+    """Classify every message; whole messages are written partitioned by status, and their status is read back.
 
-    The partitions other than ``status=ok`` form the quarantine, so
-    quarantined and decodable messages are written in a single pass.
+    The partitions other than ``status=ok`` form the quarantine, from which
+    messages can be repaired and replayed.
     """
     out = out or session.run_dir(spark, "message-status")
     REC.classify_messages(tables.messages(spark, root)).write.mode("append").partitionBy("status").parquet(out)

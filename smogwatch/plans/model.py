@@ -121,7 +121,11 @@ def train_evaluate_examples(spark: SparkSession, ex: DataFrame, model_dir: str |
 
 def train_evaluate(spark: SparkSession, root: str, table: str | None = None,
                    model_dir: str | None = None) -> DataFrame:
-    """Train on the archive (a catalog table when named, else the landed one) and evaluate."""
+    """Train on the archive (a catalog table when named, else the landed one) and evaluate.
+
+    The model is saved to ``model_dir``, a new folder, which scoring jobs take
+    as their ``model_dir``.
+    """
     session.shared_dir(spark)
     rows = A.scan_archive(spark, table) if table else archive_rows(spark, root)
     return train_evaluate_examples(spark, M.examples(rows), model_dir)

@@ -3,7 +3,7 @@
 One lazy plan covers every site station and day at once: readings are capped
 and averaged per station-day (one shuffle), index answers are reduced to the
 chosen answer per commune-day (one shuffle, combined map-side), and the two
-meet through the station-day grid that each site row generates for itself.
+meet through the site list.
 """
 
 import datetime as dt
@@ -24,27 +24,27 @@ from smogwatch.sources import tables
 from smogwatch.sources.topics import TopicSink, publish, read_published
 
 
-def _inputs(spark: SparkSession, root: str):
-    return tables.readings(spark, root), R.site_stations(tables.sites(spark, root)), scan_index(spark, root)
+def _inputs(spark: SparkSession, root: str, start: dt.date, end: dt.date):
+    """Readings and index answers of the days in [start, end], and the stations that have a commune."""
+    answers = scan_index(spark, root).where(F.col("date").between(start, end))
+    return R.between_days(tables.readings(spark, root), start, end), R.site_stations(tables.sites(spark, root)), answers
 
 
 def enrich_inner(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
-    rd, stations, resp = _inputs(spark, root)
-    return REC.enrich(R.daily_means(rd), R.station_days(stations, start, end), resp)
+    rd, stations, resp = _inputs(spark, root, start, end)
+    return REC.enrich(R.daily_means(rd), stations, resp)
 
 
 def enrich_optional(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
-    rd, stations, resp = _inputs(spark, root)
-    return REC.enrich(R.daily_means(rd), R.station_days(stations, start, end), resp, keep_no_index=True)
+    rd, stations, resp = _inputs(spark, root, start, end)
+    return REC.enrich(R.daily_means(rd), stations, resp, keep_no_index=True)
 
 
 def station_day_air_quality(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     """Mean weather of each site station and day, and whether the commune's air was poor."""
-    rd, stations, resp = _inputs(spark, root)
-    idx = I.flatten_index(resp).select("commune", "date", "valeur", "word")
-    grid = R.station_days(stations, start, end).join(idx, ["commune", "date"], "inner")
-    daily = R.daily_means(rd)
-    return grid.join(daily, ["insee", "date"], "left").select(
+    rd, stations, resp = _inputs(spark, root, start, end)
+    indexed = stations.join(I.flatten_index(resp).select("commune", "date", "valeur", "word"), "commune")
+    return indexed.join(R.daily_means(rd), ["insee", "date"], "left").select(
         "insee", "date", "commune", *MEASURES, "valeur", "word",
         F.when(F.col("word").isNotNull(), F.col("word").startswith("M")).alias("poor"),
     )
@@ -71,18 +71,14 @@ def topic_sink(spark: SparkSession, root: str, sink: TopicSink | None = None) ->
     return read_back(spark, sink).select("topic", "insee", "date", "value")
 
 
-def _month_file_daily(readings: DataFrame) -> DataFrame:
-    """Daily means from the rows of each day's own monthly file only."""
-    return R.daily_means(R.in_month_file(readings))
-
-
-def _grid_in_file_months(readings: DataFrame, stations: DataFrame, start, end, max_day=None) -> DataFrame:
-    """Station-days in [start, end] whose month has a landed file, optionally days 1..max_day only."""
-    grid = R.station_days(stations, start, end)
-    if max_day is not None:
-        grid = grid.where(F.dayofmonth("date") <= max_day)
-    months = R.file_months(readings)
-    return grid.join(months, P.month_start(grid["date"]) == months["month"], "left_semi")
+def _file_months_inputs(spark: SparkSession, root: str, start: dt.date, end: dt.date):
+    """Inputs of the days in [start, end] whose month has a landed file, each day read from that file only."""
+    after = (end.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    files = R.in_files_of(tables.readings(spark, root), start.replace(day=1), after)
+    _, stations, resp = _inputs(spark, root, start, end)
+    months = R.file_months(files)
+    landed = resp.join(months, P.month_start(resp["date"]) == months["month"], "left_semi")
+    return R.in_month_file(R.between_days(files, start, end)), stations, landed
 
 
 def published(spark: SparkSession, records: DataFrame, topic: str | None, sink: TopicSink | None) -> DataFrame:
@@ -94,32 +90,26 @@ def published(spark: SparkSession, records: DataFrame, topic: str | None, sink:
 def backfill_range(spark: SparkSession, root: str, first_month: str = "2017-12", last_month: str = "2020-02",
                    max_day: int = 27, sink: TopicSink | None = None) -> DataFrame:
     """Publish days 1..max_day of every month in [first, last) that has a file, to history."""
-    rd, stations, resp = _inputs(spark, root)
     lo, hi = R.month_bounds(first_month, last_month)
-    scanned = R.scan_month_range(rd, first_month, last_month)
-    grid = _grid_in_file_months(scanned, stations, lo, hi - dt.timedelta(days=1), max_day)
-    records = REC.enrich(_month_file_daily(scanned), grid, resp)
+    rd, stations, resp = _file_months_inputs(spark, root, lo, hi - dt.timedelta(days=1))
+    records = REC.enrich(R.daily_means(rd), stations, resp.where(F.dayofmonth("date") <= max_day))
     return published(spark, records, HISTORY_TOPIC, sink)
 
 
 def backfill_to_date(spark: SparkSession, root: str, year_start: int = 2019, as_of=dt.date(2020, 3, 1),
                      sink: TopicSink | None = None) -> DataFrame:
     """Publish 1 January of year_start through the day before as_of to history, weather-only days kept."""
-    rd, stations, resp = _inputs(spark, root)
-    start, end = dt.date(year_start, 1, 1), as_of - dt.timedelta(days=1)
-    grid = _grid_in_file_months(rd, stations, start, end)
-    records = REC.enrich(_month_file_daily(rd), grid, resp, keep_no_index=True)
+    rd, stations, resp = _file_months_inputs(spark, root, dt.date(year_start, 1, 1), as_of - dt.timedelta(days=1))
+    records = REC.enrich(R.daily_means(rd), stations, resp, keep_no_index=True)
     return published(spark, records, HISTORY_TOPIC, sink)
 
 
 def daily_increment(spark: SparkSession, root: str, as_of=dt.date(2019, 6, 16),
                     sink: TopicSink | None = None) -> DataFrame:
     """Publish the day before as_of for every site station, routed to history or live."""
-    rd, stations, resp = _inputs(spark, root)
     day = as_of - dt.timedelta(days=1)
-    month_rows = rd.where(P.file_month("source_file") == F.lit(day.replace(day=1)))
-    grid = _grid_in_file_months(month_rows, stations, day, day)
-    records = REC.route_records(REC.enrich(_month_file_daily(month_rows), grid, resp))
+    rd, stations, resp = _file_months_inputs(spark, root, day, day)
+    records = REC.route_records(REC.enrich(R.daily_means(rd), stations, resp))
     return published(spark, records, None, sink)
 
 
@@ -146,16 +136,20 @@ def missing_index_days(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("insee", "date", "commune", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _tables(spark: SparkSession, root: str):
+    return tables.readings(spark, root), R.site_stations(tables.sites(spark, root)), scan_index(spark, root)
+
+
 def episode_eve_weather(spark: SparkSession, root: str) -> DataFrame:
     """Which weather precedes pollution episodes: eve-of-episode means against other days, per commune."""
-    rd, stations, resp = _inputs(spark, root)
+    rd, stations, resp = _tables(spark, root)
     return REC.episode_eve_weather(R.daily_means(rd), stations, I.pollution_episodes(resp))
 
 
-def station_commune_coverage(spark: SparkSession, root: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+def station_commune_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per commune and month, how many of its site stations had weather on its index days."""
-    rd, stations, resp = _inputs(spark, root)
+    rd, stations, resp = _tables(spark, root)
     days = R.parse_day(rd).where(F.col("day").isNotNull()).select(
         F.col("numer_sta").alias("insee"), F.col("day").alias("date")
     ).distinct()
-    return REC.station_commune_coverage(days, stations, I.flatten_index(resp), start, end)
+    return REC.station_commune_coverage(days, stations, I.flatten_index(resp))

@@ -12,7 +12,7 @@ WITH chosen AS (
     ) WHERE pick = 1
 ),
 index_days AS (
-    SELECT DISTINCT commune, date FROM chosen WHERE date BETWEEN DATE '2017-12-01' AND DATE '2020-02-29'
+    SELECT DISTINCT commune, date FROM chosen WHERE date IS NOT NULL
 ),
 sites AS (SELECT insee, commune FROM weather_sites WHERE commune IS NOT NULL),
 n_st AS (SELECT commune, count(*) AS n_stations FROM sites GROUP BY commune),

@@ -8,14 +8,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise falls
-    back to a folder under the SQL warehouse, which is shared storage on a
-    cluster, and registers it as the checkpoint folder.
+    Uses ``spark.checkpoint.dir`` when the session names one. Otherwise a local
+    session gets a folder under its SQL warehouse, which is registered as the
+    checkpoint folder; a cluster session must name one that all its machines share.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = f"{warehouse.rstrip('/')}/_smogwatch"
         spark.sparkContext.setCheckpointDir(path)

@@ -9,6 +9,15 @@ def archive_ddl(scale: int = 0) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in archive_schema(scale).fields)
 
 
+def streamed_part(table: str) -> str:
+    """The table that holds an archive's streamed rows.
+
+    Spark's streaming file sink lists its own files in a log, and readers of its
+    folder see no others, so batch appends need a folder apart.
+    """
+    return f"{table}_streamed"
+
+
 def create_archive(spark: SparkSession, table: str, location: str | None = None, scale: int = 0) -> None:
     """Create the 18-column Parquet archive table if it does not exist."""
     where = f" LOCATION '{location}'" if location else ""
@@ -21,10 +30,14 @@ def append_archive(rows: DataFrame, table: str) -> None:
 
 
 def overwrite_archive(rows: DataFrame, table: str) -> None:
-    """Replace the archive's contents with the given rows."""
+    """Replace what batch jobs wrote to the archive with the given rows; streamed rows stay."""
     rows.select(*ARCHIVE_COLUMNS).write.mode("overwrite").saveAsTable(table)
 
 
 def scan_archive(spark: SparkSession, table: str) -> DataFrame:
-    """The whole archive table."""
-    return spark.table(table).select(*ARCHIVE_COLUMNS)
+    """The whole archive: the rows that batch jobs appended and those that a stream added."""
+    rows = spark.table(table).select(*ARCHIVE_COLUMNS)
+    if spark.catalog.tableExists(streamed_part(table)):
+        spark.catalog.refreshTable(streamed_part(table))
+        rows = rows.unionAll(spark.table(streamed_part(table)).select(*ARCHIVE_COLUMNS))
+    return rows

@@ -1,8 +1,9 @@
 """Read the landed Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smogwatch.schemas import READING_COLUMNS
+from smogwatch.schemas import READING_COLUMNS, RESPONSE_SCHEMA
 
 TABLE_NAMES = ["synop_readings", "weather_sites", "index_responses", "topic_messages", "pollution_archive"]
 
@@ -25,6 +26,23 @@ def scan_readings(spark: SparkSession, root: str) -> DataFrame:
     return readings(spark, root).select(*READING_COLUMNS)
 
 
+def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
+    """Readings from landed monthly files: ``;``-separated text with a header, gzipped or not.
+
+    Columns are taken by header name, whatever their order, and stay text;
+    ``source_file`` is the name of the file. All files under ``path`` must share
+    one column order; Spark raises an error for a file that differs.
+    """
+    files = (spark.read.option("sep", ";").option("header", True).option("enforceSchema", False)
+             .option("pathGlobFilter", "*.csv*").csv(path))
+    return files.select(*READING_COLUMNS[:-1], F.col("_metadata.file_name").alias("source_file"))
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Index answers from landed JSON lines, read with their declared schema."""
+    return spark.read.schema(RESPONSE_SCHEMA).json(path)
+
+
 def sites(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "weather_sites")
 
@@ -42,7 +60,11 @@ def archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_source(root: str, name: str = "topic_messages"):
-    """A landed table of a data folder as a streaming topic source: the folder, filtered to its file."""
+    """A landed table of a data folder as a topic source, be the table one file or a folder of part files.
+
+    A stream takes a folder or a pattern but no single file, so the path is a
+    pattern that only the table itself matches.
+    """
     from smogwatch.sources.topics import TopicSource
 
-    return TopicSource("log", root.rstrip("/"), glob=f"{name}.parquet")
+    return TopicSource("log", f"{table_path(root, name)[:-1]}[t]")

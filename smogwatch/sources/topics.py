@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.schemas import MESSAGE_SCHEMA
@@ -23,22 +23,25 @@ def topic_list(topics: str | list[str]) -> list[str]:
 
 @dataclass
 class TopicSource:
-    """Where messages come from: ``kafka`` (options passed through) or a landed ``log`` folder.
-
-    A log folder may hold other files too; ``glob`` then names the log's files.
-    """
+    """Where messages come from: ``kafka`` (options passed through) or a landed ``log`` (a folder or a path pattern)."""
 
     kind: str
     path: str | None = None
     options: dict = field(default_factory=dict)
     max_files_per_trigger: int | None = None
-    glob: str | None = None
+
+
+def utc_wall_time(instant: Column) -> Column:
+    """The UTC wall-clock time of an instant, whatever the session's time zone."""
+    seconds = (F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    zero = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(zero, zero, zero, seconds)
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("msg_ts"), F.col("value").cast("string").alias("value"),
+        utc_wall_time(F.col("timestamp")).alias("msg_ts"), F.col("value").cast("string").alias("value"),
     )
 
 
@@ -49,10 +52,7 @@ def read_topics(spark: SparkSession, source: TopicSource, topics) -> DataFrame:
         raw = (spark.read.format("kafka").options(**source.options).option("subscribe", ",".join(names))
                .option("startingOffsets", "earliest").load())
         return _from_kafka(raw)
-    reader = spark.read.schema(MESSAGE_SCHEMA)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
-    log = reader.parquet(source.path)
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(source.path)
     return log.where(F.col("topic").isin(names)).select(*MESSAGE_SCHEMA.fieldNames())
 
 
@@ -64,8 +64,6 @@ def stream_topics(spark: SparkSession, source: TopicSource, topics) -> DataFrame
                .option("startingOffsets", "earliest").load())
         return _from_kafka(raw)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if source.glob:
-        reader = reader.option("pathGlobFilter", source.glob)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     log = reader.parquet(source.path)
@@ -90,9 +88,17 @@ def publish(messages: DataFrame, sink: TopicSink) -> None:
         out.write.mode("append").partitionBy("topic").text(sink.path)
 
 
+def read_partitioned_text(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Text lines with the value of the ``column=...`` folder each lies in; no rows if no line was written."""
+    lines = spark.read.text(path)
+    if column not in lines.columns:
+        lines = lines.where(F.lit(False)).withColumn(column, F.lit(""))
+    return lines.select(column, "value")
+
+
 def read_published(spark: SparkSession, sink: TopicSink, topics=None) -> DataFrame:
     """Messages written by :func:`publish` to a files sink: topic and value."""
-    df = spark.read.format("text").load(sink.path).select("topic", "value")
+    df = read_partitioned_text(spark, sink.path, "topic")
     if topics is not None:
         df = df.where(F.col("topic").isin(topic_list(topics)))
     return df

@@ -19,14 +19,16 @@ from smogwatch.operators import records as REC
 from smogwatch.plans import model as PM
 from smogwatch.schemas import FEATURES, LIVE_TOPIC
 from smogwatch.sources import tables
-from smogwatch.sources.topics import TopicSource, stream_topics
+from smogwatch.sources.topics import read_partitioned_text, stream_topics
 from smogwatch.streaming.runner import finish, with_trigger
 
 SCORED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "insee", "date", *FEATURES, "prediction"]
 
 
-def startup_model(spark: SparkSession, root: str) -> M.NaiveBayesModel:
-    """Fit the alert model on the landed archive exactly as the training job does."""
+def startup_model(spark: SparkSession, root: str, model_dir: str | None = None) -> M.NaiveBayesModel:
+    """The model that the training job saved to ``model_dir``, or one fitted as that job does if none is named."""
+    if model_dir:
+        return M.NaiveBayesModel.load(spark, model_dir)
     split = M.split_examples(M.examples(PM.archive_rows(spark, root)))
     return PM.fitted(split)
 
@@ -62,26 +64,27 @@ def start_alerts(spark: SparkSession, model: M.NaiveBayesModel, messages: DataFr
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.text(out).select("verdict", "value")
+    return read_partitioned_text(spark, out, "verdict")
 
 
-def stream_score(spark: SparkSession, root: str) -> DataFrame:
-    model = startup_model(spark, root)
+def stream_score(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    model = startup_model(spark, root, model_dir)
     out = session.run_dir(spark, "live-scores")
-    start_scoring(spark, model, _live_stream(spark, root), out, f"{out}-checkpoint")
-    return spark.read.parquet(out).select(*SCORED_COLUMNS)
+    live = _live_stream(spark, root)
+    start_scoring(spark, model, live, out, f"{out}-checkpoint")
+    return spark.read.schema(score(model, live_scorable(live)).select(*SCORED_COLUMNS).schema).parquet(out)
 
 
-def stream_alerts(spark: SparkSession, root: str) -> DataFrame:
-    model = startup_model(spark, root)
+def stream_alerts(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    model = startup_model(spark, root, model_dir)
     out = session.run_dir(spark, "live-alerts")
     start_alerts(spark, model, _live_stream(spark, root), out, f"{out}-checkpoint")
     return read_alerts(spark, out)
 
 
-def stream_score_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Train at start-up, file live payloads by verdict, and report them with their station and day."""
-    model = startup_model(spark, root)
+def stream_score_alerts(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Load or train a model at start-up, file live payloads by verdict, and report them with their station and day."""
+    model = startup_model(spark, root, model_dir)
     out = session.run_dir(spark, "alert-service")
     checkpoint = f"{out}-checkpoint"
     start_alerts(spark, model, _live_stream(spark, root), out, checkpoint)

@@ -2,11 +2,11 @@
 
 Each micro-batch is decoded with the declared record schema (malformed
 payloads are skipped), projected to the archive's 18 columns and cast to its
-types. The table is a Parquet catalog table whose location is written by
-Spark's file sink: a batch's files become visible only when the batch
-commits in the sink's log, so a query stopped mid-batch and restarted from
-its checkpoint appends every message exactly once. An empty batch writes
-nothing.
+types. The rows go to the archive's streamed part, a Parquet catalog table
+whose location is written by Spark's file sink: a batch's files become visible
+only when the batch commits in the sink's log, so a query stopped mid-batch and
+restarted from its checkpoint appends every message exactly once. Scans of the
+archive return this part together with what batch jobs appended.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from smogwatch.sources.topics import TopicSource, stream_topics
 from smogwatch.streaming.runner import finish, with_trigger
 
 
+OFFSETS_PER_FILE = 1_000_000
+
+
 def archive_stream(messages: DataFrame, scale: int = 0) -> DataFrame:
     """Archive rows of a message stream's history records."""
     return REC.history_rows(messages, scale).select(*ARCHIVE_COLUMNS)
@@ -30,20 +33,25 @@ def archive_stream(messages: DataFrame, scale: int = 0) -> DataFrame:
 
 def start_archive(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
                   drain: bool = True, max_batches: int | None = None):
-    """Create the table if absent and run the archive stream into it."""
-    location = session.run_dir(spark, table)
-    A.create_archive(spark, table, location)
+    """Create the archive if absent and run the archive stream into it."""
+    for part in (table, A.streamed_part(table)):
+        A.create_archive(spark, part, session.run_dir(spark, part))
     rows = archive_stream(stream_topics(spark, source, HISTORY_TOPIC))
     writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-    query = with_trigger(writer, drain).toTable(table)
+    query = with_trigger(writer, drain).toTable(A.streamed_part(table))
     return finish(query, drain, max_batches)
 
 
 def land_topic_log(messages: DataFrame, out: str) -> str:
-    """Land a broker log as monthly segment files per topic, each ordered by partition and offset."""
+    """Land a broker log as monthly segment files per topic, each ordered by partition and offset.
+
+    A segment is split by broker partition and runs of offsets, so that no task
+    sorts and writes a whole month of a busy topic.
+    """
     seg = F.date_format("msg_ts", "yyyy-MM").alias("segment")
+    run = F.floor(F.col("kafka_offset") / OFFSETS_PER_FILE)
     (messages.select(*MESSAGE_SCHEMA.fieldNames(), seg)
-     .repartition("topic", "segment")
+     .repartition("topic", "segment", "kafka_partition", run)
      .sortWithinPartitions("kafka_partition", "kafka_offset")
      .write.mode("append").partitionBy("topic", "segment").parquet(out))
     return out

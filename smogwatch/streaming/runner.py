@@ -19,18 +19,23 @@ def with_trigger(writer: DataStreamWriter, drain: bool = True, interval: str = M
     return writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
 
 
-def finish(query: StreamingQuery, drain: bool = True, max_batches: int | None = None,
-           timeout_s: float = 3600.0) -> StreamingQuery:
-    """Wait for a draining query to end, or stop it once ``max_batches`` batches have committed."""
+def finish(query: StreamingQuery, drain: bool = True, max_batches: int | None = None) -> StreamingQuery:
+    """Wait for a draining query to end, or stop it once ``max_batches`` batches have committed.
+
+    There is no time limit: the caller reads back what the query wrote, which is
+    whole only once it has ended. A failed query raises its error here.
+    """
     if max_batches is None:
         if drain:
-            query.awaitTermination(timeout_s)
+            query.awaitTermination()
         return query
-    deadline = time.monotonic() + timeout_s
-    while query.isActive and time.monotonic() < deadline:
+    while query.isActive:
         progress = query.lastProgress
         if progress is not None and progress.get("batchId", -1) + 1 >= max_batches:
             break
         time.sleep(0.2)
+    error = query.exception()
     query.stop()
+    if error is not None:
+        raise error
     return query
