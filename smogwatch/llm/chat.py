@@ -30,6 +30,14 @@ def _unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
+def _text(column: str) -> Column:
+    return F.coalesce(column, F.lit("")).alias(column)
+
+
+def _unlearned(text: Column) -> Column:
+    return F.struct(text.alias("text"), F.lit(False).alias("loss"))
+
+
 def format_chats(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
     """One row per ``conv_id``: ``segments`` (text, and whether it bears loss) and their concatenation ``formatted``.
 
@@ -38,21 +46,19 @@ def format_chats(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
     counts as empty; a null ``conv_id`` is a conversation of its own. Other
     columns are ignored. A conversation is one string, so it must fit a row.
     """
-    texts = lambda role, text: F.coalesce(F.col(role), F.lit("")).alias(text)
-    chats = turns.select("conv_id", "turn", texts("role", "role"), texts("text", "text")).groupBy("conv_id").agg(
+    chats = turns.select("conv_id", "turn", _text("role"), _text("text")).groupBy("conv_id").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
     before = F.concat(F.array(F.lit(None).cast("string")), F.col("turns.role"))
     after = F.concat(F.slice(F.col("turns.role"), 2, F.size("turns")), F.array(F.lit(None).cast("string")))
     around = F.arrays_zip(F.col("turns").alias("own"), before.alias("before"), after.alias("after"))
-    plain = lambda text: F.struct(text.alias("text"), F.lit(False).alias("loss"))
     segments = F.flatten(F.transform(
         F.filter(around, lambda t: t["own"].isNotNull()),
         lambda t: F.array(
-            plain(F.when(t["before"].eqNullSafe(t["own"]["role"]), F.lit("<+>"))
-                  .otherwise(F.concat(F.lit("<s>"), _escape_role(t["own"]["role"]), F.lit("\n")))),
+            _unlearned(F.when(t["before"].eqNullSafe(t["own"]["role"]), F.lit("<+>"))
+                      .otherwise(F.concat(F.lit("<s>"), _escape_role(t["own"]["role"]), F.lit("\n")))),
             F.struct(escape(t["own"]["text"]).alias("text"), (t["own"]["role"] == learn_role).alias("loss")),
-            plain(F.when(t["after"].eqNullSafe(t["own"]["role"]), F.lit("")).otherwise(F.lit("</s>"))),
+            _unlearned(F.when(t["after"].eqNullSafe(t["own"]["role"]), F.lit("")).otherwise(F.lit("</s>"))),
         ),
     ))
     return chats.select("conv_id", segments.alias("segments")).withColumn("formatted", F.array_join("segments.text", ""))

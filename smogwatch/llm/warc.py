@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.llm.common import stored
@@ -28,6 +28,14 @@ RECORD_SCHEMA = (
 )
 
 
+def _record_name(page_id: Column) -> Column:
+    return F.concat(F.lit("<page:"), F.coalesce(page_id.cast("string"), F.lit("null")), F.lit(">"))
+
+
+def _page_of(record_name: str) -> Column:
+    return F.regexp_extract(record_name, r"^<page:(-?\d+)>$", 1).try_cast("long")
+
+
 def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) -> None:
     """Write one record per page to WARC files under ``path``.
 
@@ -46,14 +54,13 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) ->
         .select("digest", "keeper"), "repeated-pages")
     known = seen.join(repeated, "digest", "left")
     revisit = F.col("keeper").isNotNull() & F.col("page_id").isNotNull() & (F.col("page_id") != F.col("keeper"))
-    name = lambda page: F.concat(F.lit("<page:"), F.coalesce(page.cast("string"), F.lit("null")), F.lit(">"))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")
     head = F.concat(
         F.lit(VERSION.decode()),
         F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
-        F.lit("\r\nWARC-Record-ID: "), name(F.col("page_id")),
+        F.lit("\r\nWARC-Record-ID: "), _record_name(F.col("page_id")),
         F.lit("\r\nWARC-Target-URI: "), url,
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), name(F.col("keeper")))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_name(F.col("keeper")))).otherwise(F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),
         F.lit("\r\nContent-Length: "), F.when(revisit, F.lit("0")).otherwise(F.col("size").cast("string")),
@@ -164,12 +171,11 @@ def archive_round_trip(pages: DataFrame) -> DataFrame:
     spark = pages.sparkSession
     path = run_dir(spark, "archives")
     write_archives(pages, path)
-    page = lambda c: F.regexp_extract(c, r"^<page:(-?\d+)>$", 1).try_cast("long")
     records = read_archives(spark, path).where(F.col("record_type").isNotNull())
     own = F.col("record_type") == "response"
     return records.select(
-        page("record_id").alias("page_id"),
+        _page_of("record_id").alias("page_id"),
         F.when(own, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
         F.when(own, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
-        "record_type", page("refers_to").alias("refers_to"),
+        "record_type", _page_of("refers_to").alias("refers_to"),
     )

@@ -25,7 +25,7 @@ def words(text):
 def test_contamination_matches_every_window(spark, monkeypatch, pattern_bytes):
     monkeypatch.setattr(decontaminate, "PATTERN_BYTES", pattern_bytes)  # the smaller one takes several passes
     rng = random.Random(6)
-    text = lambda n: [rng.choice("abcdé") + str(rng.randrange(3)) for _ in range(n)]
+    text = lambda n: [rng.choice("abcdé") + str(rng.randrange(3)) for _ in range(n)]
     items = {f"q{i}": text(rng.choice([3, 9, 10, 14, 30])) for i in range(30)} | {"none": []}
     rows = list(ODD)
     for i in range(20, 60):

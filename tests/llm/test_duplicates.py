@@ -119,7 +119,7 @@ def test_repeated_lines_match_all_pairs(spark):
 
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(4)
-    new = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+    new = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
     shared = [new(n) for n in (49, 50, 60, 130)]
     texts = {}
     for i in range(40):
