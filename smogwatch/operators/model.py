@@ -220,8 +220,8 @@ def evaluation_summary(split: DataFrame, model: NaiveBayesModel) -> DataFrame:
 
 
 def preview(ex: DataFrame, n: int = 10, features=FEATURES) -> DataFrame:
-    """The first n examples in a defined order: day (nulls last), station (nulls first), label, features."""
-    order = [F.col("date_indice").asc_nulls_last(), F.col("insee").asc_nulls_first(), F.col("label").asc()]
+    """The first n examples in a defined order: day and station (nulls first), label, features."""
+    order = [F.col("date_indice").asc_nulls_first(), F.col("insee").asc_nulls_first(), F.col("label").asc()]
     order += [F.col(f).asc() for f in features]
     return ex.select("insee", "date_indice", "label", *features).orderBy(*order).limit(n)
 
@@ -252,3 +252,21 @@ def feature_label_correlation(ex: DataFrame, features=FEATURES) -> DataFrame:
         for f in features
     ])).alias("s")
     return row.select("n", per_feature).select("s.feature", "n", "s.corr", "s.mean_alert", "s.mean_ok")
+
+
+COMPARISON_SCHEMA = (
+    "model string, n_test bigint, c00 bigint, c01 bigint, c10 bigint, c11 bigint, accuracy double, alert_recall double, "
+    "chosen boolean"
+)
+
+
+def compare_predictions(scored: DataFrame, models: list[str]) -> DataFrame:
+    """Confusion counts (actual, then predicted), accuracy and alert recall of the models whose columns hold predictions."""
+    cells = [(a, p) for a in (0, 1) for p in (0, 1)]
+    counts = scored.agg(F.count(F.lit(1)).alias("n_test"), *(
+        F.count_if((F.col("label") == a) & (F.col(m) == p)).alias(f"{m}_{a}{p}") for m in models for a, p in cells))
+    each = F.explode(F.array(*(
+        F.struct(F.lit(m).alias("model"), *(F.col(f"{m}_{a}{p}").alias(f"c{a}{p}") for a, p in cells)) for m in models)))
+    return counts.select("n_test", each.alias("m")).select("m.model", "n_test", "m.c00", "m.c01", "m.c10", "m.c11").withColumns({
+        "accuracy": F.when(F.col("n_test") > 0, (F.col("c00") + F.col("c11")) / F.col("n_test")),
+        "alert_recall": F.when(F.col("c00") + F.col("c01") > 0, F.col("c00") / (F.col("c00") + F.col("c01")))})

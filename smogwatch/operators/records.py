@@ -8,6 +8,7 @@ from smogwatch.operators import index as I
 from smogwatch.schemas import (
     ARCHIVE_COLUMNS,
     ARCHIVE_STRINGS,
+    FORECAST_TYPE,
     HISTORY_TOPIC,
     LIVE_TOPIC,
     MEASURED_TYPE,
@@ -157,13 +158,6 @@ def live_records(messages: DataFrame, topic: str = LIVE_TOPIC) -> DataFrame:
     return codec.decode_records(live, keep=["topic", "kafka_partition", "kafka_offset", "value"])
 
 
-__all__ = [
-    "MEASURES", "enrich", "route_records", "encode_json", "messages_of", "decode_json", "project_archive",
-    "conform_archive", "history_rows", "message_dedupe", "late_messages", "classify_messages",
-    "hourly_topic_counts", "live_records",
-]
-
-
 EVE_MEASURES = ["t", "td", "u", "ff", "pmer", "rr6"]
 
 
@@ -215,3 +209,49 @@ def station_commune_coverage(reading_days: DataFrame, stations: DataFrame, idx:
         "commune", "month", "n_stations", "index_days", "station_days_with_weather",
         "days_no_weather", "days_one_station", "days_all_stations",
     )
+
+
+def missing_from(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Archive-shaped rows whose station and index day no row of ``archive`` has."""
+    return rows.join(archive.select("insee", "date_indice"), ["insee", "date_indice"], "left_anti").select(*rows.columns)
+
+
+def measured_only(index: DataFrame) -> DataFrame:
+    return index.where(F.col("type_valeur") == MEASURED_TYPE)
+
+
+def settle_forecasts(archive: DataFrame, measured: DataFrame) -> DataFrame:
+    """``archive`` with the index of forecast rows replaced by the measured one, where there is one.
+
+    ``measured`` has one row per station (``insee``) and ``date``. Weather and
+    all other rows stay as they are, so settling twice changes nothing more.
+    """
+    replaced = ["valeur", "couleur_html", "qualificatif", "type_valeur"]
+    new = measured.select(
+        F.col("insee").alias("station"), F.col("date").alias("day"), F.struct(
+            F.round("valeur").try_cast(archive.schema["valeur"].dataType).alias("valeur"), "couleur_html",
+            F.col("qualificatif").cast("string").alias("qualificatif"), "type_valeur").alias("new"))
+    forecast = F.col("type_valeur") == FORECAST_TYPE
+    joined = archive.join(new, forecast & (F.col("insee") == F.col("station")) & (F.col("date_indice") == F.col("day")), "left")
+    return joined.select(*(
+        F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
+        for c in archive.columns))
+
+
+def verdict_quality(scored: DataFrame, measured: DataFrame) -> DataFrame:
+    """Live verdicts against the measured index of the same station and day, per month of the record's day.
+
+    A record is verified if ``measured`` has a quality word for it. Records
+    without a day share a row with null ``month``.
+    """
+    truth = measured.where(F.col("word").isNotNull()).select("insee", "date", F.col("qualificatif").alias("truth"))
+    alert, poor, fine = F.col("verdict") == "alert", F.col("truth") == 0, F.col("truth") == 1
+
+    def share(of: str) -> F.Column:
+        return F.when(F.col("hits") + F.col(of) > 0, F.col("hits") / (F.col("hits") + F.col(of)))
+
+    counts = scored.join(truth, ["insee", "date"], "left").groupBy(F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count("truth").alias("n_verified"), F.count_if(alert & poor).alias("hits"),
+        F.count_if(~alert & poor).alias("misses"), F.count_if(alert & fine).alias("false_alarms"),
+        F.count_if(~alert & fine).alias("quiet"))
+    return counts.withColumns({"precision": share("false_alarms"), "recall": share("misses")})

@@ -15,6 +15,8 @@ LIVE_TOPIC = "airq.live"
 
 # Index type that marks a measured (not forecast) index; such records go to history.
 MEASURED_TYPE = "réelle"
+# Index type of a forecast that a measured index replaces later.
+FORECAST_TYPE = "prévision"
 
 # Columns of the raw readings that jobs read, by header name.
 READING_COLUMNS = ["numer_sta", "date", *MEASURES, "source_file"]
@@ -80,6 +82,15 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+FILING_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("kafka_partition", T.LongType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("filed_at", T.TimestampNTZType()),
+    ]
+)
+
 SITE_SCHEMA = T.StructType(
     [
         T.StructField("insee", T.StringType()),

@@ -1,6 +1,6 @@
 """Read the landed Parquet tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.schemas import READING_COLUMNS, RESPONSE_SCHEMA
@@ -27,15 +27,27 @@ def scan_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
-    """Readings from landed monthly files: ``;``-separated text with a header, gzipped or not.
+    """Readings from landed monthly files: ``;``-separated text with a header line, gzipped or not.
 
-    Columns are taken by header name, whatever their order, and stay text;
-    ``source_file`` is the name of the file. All files under ``path`` must share
-    one column order; Spark raises an error for a file that differs.
+    Every file has its own column order, which its header names. Values stay
+    text, and empty ones are null. ``source_file`` is the name of the file.
+    A file without a header that names all columns is an error.
     """
-    files = (spark.read.option("sep", ";").option("header", True).option("enforceSchema", False)
-             .option("pathGlobFilter", "*.csv*").csv(path))
-    return files.select(*READING_COLUMNS[:-1], F.col("_metadata.file_name").alias("source_file"))
+    names = READING_COLUMNS[:-1]
+    lines = spark.read.option("pathGlobFilter", "*.csv*").text(path).select(
+        "value", F.split("value", ";").alias("fields"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("source_file"))
+    wanted = F.array(*(F.lit(c) for c in names))
+    is_header = F.col("value").contains(names[0]) & (F.size(F.array_except(wanted, F.col("fields"))) == 0)
+    headers = lines.where(is_header).groupBy("file").agg(F.first("fields").alias("header"))
+    missing = F.raise_error(F.concat(F.lit("no header line in "), F.col("file"))).cast("array<string>")
+    rows = lines.where(~is_header & (F.col("value") != "")).join(F.broadcast(headers), "file", "left").withColumn(
+        "header", F.coalesce("header", missing))  # one short header per file, so the broadcast is small
+
+    def field(name: str) -> Column:
+        return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit("")).alias(name)
+
+    return rows.select(*(field(c) for c in names), "source_file")
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
