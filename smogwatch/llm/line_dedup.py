@@ -20,6 +20,8 @@ from smogwatch.llm.common import fresh, stored
 from smogwatch.llm.textgroups import RunHashes, mixed, word_hashes
 
 MIN_WORDS = 5
+#: Texts whose words are in memory at a time while lines are hashed.
+TEXTS_AT_ONCE = 500
 HALVES = ("k1", "k2", "k3", "k4")
 PLACE = ("doc_id", "tag", "line")
 
@@ -65,10 +67,12 @@ class _Lines:
 
 def _line_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        lines = _Lines(batch.text.tolist())
-        own = batch[["group", "doc_id", "tag"]].iloc[lines.text].reset_index(drop=True)
-        halves = dict(zip(HALVES, lines.halves(), strict=True))
-        yield own.assign(line=lines.line, code=lines.whole(), **halves)
+        for at in range(0, len(batch), TEXTS_AT_ONCE):
+            texts = batch.iloc[at : at + TEXTS_AT_ONCE]
+            lines = _Lines(texts.text.tolist())
+            own = texts[["group", "doc_id", "tag"]].iloc[lines.text].reset_index(drop=True)
+            halves = dict(zip(HALVES, lines.halves(), strict=True))
+            yield own.assign(line=lines.line, code=lines.whole(), **halves)
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
