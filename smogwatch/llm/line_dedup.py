@@ -128,7 +128,10 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     texts = rows.groupBy(group)
     variants = stored(texts.cogroup(chosen.groupBy("group")).applyInArrow(
         neighbourhoods, "key long, position int, doc_id long, tag long, line int, code long"), "variants")
-    left_out, whole = variants.where("position >= 0"), variants.where("position < 0")
+    met = stored(variants.groupBy("key").agg(F.min("code").alias("a"), F.max("code").alias("b"))
+                 .where("a <> b").select("key"), "shared-variants")
+    meeting = stored(variants.join(met, "key", "left_semi"), "meeting-variants")
+    left_out, whole = meeting.where("position >= 0"), meeting.where("position < 0")
     earliest = left_out.groupBy("key", "position").agg(F.min(place).alias("least"), F.max(place).alias("most")).where(
         "least < most").select("key", "position", "least")
     changed = left_out.join(earliest, ["key", "position"]).where(place > F.col("least")).select("code")
