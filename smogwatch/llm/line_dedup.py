@@ -5,7 +5,8 @@ once without each of its words. Lines that agree without the word at one
 position differ in that word alone, and a line that equals another without one
 word lacks that word; so position and kind of an agreement verify that the edit
 distance is one. Only lines that share an exact half with another line, as any
-two within one edit do, get neighbourhoods at all.
+two within one edit do, get neighbourhoods at all. In lines of a few words one
+word is much of what they say, so these are only compared whole.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from smogwatch.llm.common import fresh, stored
 from smogwatch.llm.textgroups import RunHashes, mixed, word_hashes
 
+#: Lines of fewer words repeat another only if all words are the same.
 MIN_WORDS = 5
 #: Texts whose words are in memory at a time while lines are hashed.
 TEXTS_AT_ONCE = 500
@@ -27,7 +29,7 @@ PLACE = ("doc_id", "tag", "line")
 
 
 class _Lines:
-    """Word runs of the lines of some texts that are long enough to be compared."""
+    """Word runs of the lines of some texts, but for lines without words."""
 
     def __init__(self, texts: list[bytes | None], wanted: list[set[int]] | None = None):
         words, self.text, self.line, counts = [], [], [], []
@@ -35,7 +37,7 @@ class _Lines:
             for j, line in enumerate((text or b"").lower().split(b"\n")):
                 if wanted is None or j in wanted[i]:
                     own = line.split()
-                    if len(own) >= MIN_WORDS:
+                    if own:
                         words += own
                         self.text.append(i)
                         self.line.append(j)
@@ -71,19 +73,20 @@ def _line_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             texts = batch.iloc[at : at + TEXTS_AT_ONCE]
             lines = _Lines(texts.text.tolist())
             own = texts[["group", "doc_id", "tag"]].iloc[lines.text].reset_index(drop=True)
-            halves = dict(zip(HALVES, lines.halves(), strict=True))
+            short = lines.n < MIN_WORDS
+            halves = {k: pd.arrays.IntegerArray(h, short) for k, h in zip(HALVES, lines.halves(), strict=True)}
             yield own.assign(line=lines.line, code=lines.whole(), **halves)
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that repeat an earlier one, in the columns they came with.
 
-    Lines are compared as lower-cased words (A-Z only). One of at least
-    ``MIN_WORDS`` words goes if an earlier line, by ``doc_id`` and then line
-    number, has the same words or differs by one word put in, left out or
-    changed. Shorter lines stay, and so do all lines of rows without id, which
-    aren't compared either. A text may end up empty, but no row goes. Null texts
-    stay null. Rows that repeat id and text are treated alike.
+    Lines are compared as lower-cased words (A-Z only). One goes if an earlier
+    line, by ``doc_id`` and then line number, has the same words or, where both
+    have at least ``MIN_WORDS`` words, differs by one word put in, left out or
+    changed. Lines without words stay, and so do all lines of rows without id,
+    which aren't compared either. A text may end up empty, but no row goes. Null
+    texts stay null. Rows that repeat id and text are treated alike.
     """
     parts = max(documents.select(F.spark_partition_id().alias("p")).distinct().count(), 1)
     group, tag = fresh("group"), fresh("tag")
@@ -100,7 +103,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
         F.min(F.struct(*PLACE, "group")).alias("first"), F.max(place).alias("last"),
         *(F.first(k).alias(k) for k in HALVES)), "distinct-lines")
 
-    halves = firsts.select("code", F.explode(F.array(*HALVES)).alias("half"))
+    halves = firsts.where(F.col(HALVES[0]).isNotNull()).select("code", F.explode(F.array(*HALVES)).alias("half"))
     shared = stored(halves.groupBy("half").agg(F.min("code").alias("a"), F.max("code").alias("b"))
                     .where("a <> b").select("half"), "shared-halves")
     alike = halves.join(shared, "half", "left_semi").select("code").distinct()

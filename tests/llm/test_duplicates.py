@@ -107,16 +107,22 @@ def test_repeated_lines_match_all_pairs(spark):
         kept = []
         for line in text.split("\n"):
             own = words(lower(line))
-            if len(own) < 5 or not any(one_edit(own, other) for other in seen):
+            if not any(own == other or min(len(own), len(other)) >= 5 and one_edit(own, other) for other in seen):
                 kept.append(line)
-            if len(own) >= 5:
-                seen.append(own)
+            seen.append(own)
         want[i] = "\n".join(kept)
     got = drop_repeated_lines(documents(spark, rows)).collect()
     assert {r.doc_id: r.text for r in got} == want
     assert any(want[i] != t for i, t in rows)
 
 
+def test_short_and_unspaced_lines_go_when_they_repeat(spark):
+    rows = [(1, "Read more\n\n空气质量今天很好\none two three four"), (2, "read  MORE\n\n空气质量今天很好\none two three five"),
+            (3, "more\nMore\n空气质量今天不好")]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\none two three five", 3: "more\n空气质量今天不好"}
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(4)
     new = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
