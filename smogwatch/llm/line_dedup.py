@@ -3,8 +3,8 @@
 The search works on deletion neighbourhoods: a line is hashed once whole and
 once without each of its words. Lines that agree without the word at one
 position differ in that word alone, and a line that equals another without one
-word lacks that word; so position and kind of an agreement verify that the edit
-distance is one. Only lines that share an exact half with another line, as any
+word lacks that word. As different words can have equal hashes, a line only goes
+after its words were compared with those of the earlier line. Only lines that share an exact half with another line, as any
 two within one edit do, get neighbourhoods at all. In lines of a few words one
 word is much of what they say, so these are only compared whole.
 """
@@ -42,6 +42,7 @@ class _Lines:
                         self.text.append(i)
                         self.line.append(j)
                         counts.append(len(own))
+        self.words = words
         self.n = np.array(counts, np.int64)
         self.end = np.cumsum(self.n)
         self.start = self.end - self.n
@@ -50,6 +51,9 @@ class _Lines:
     def whole(self) -> np.ndarray:
         return mixed(self.runs.of(self.start, self.end)).view(np.int64)
 
+    def spoken(self) -> list[bytes]:
+        return [b" ".join(self.words[a:b]) for a, b in zip(self.start.tolist(), self.end.tolist(), strict=True)]
+
     def halves(self) -> list[np.ndarray]:
         """First and second half of the line, were it or its partner the shorter one."""
         out = []
@@ -78,6 +82,18 @@ def _line_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield own.assign(line=lines.line, code=lines.whole(), **halves)
 
 
+def repeats(line: str, earlier: bytes) -> bool:
+    """Whether the words of ``line`` are those of ``earlier``, but for one if both lines are long enough."""
+    own, other = line.encode().lower().split(), earlier.split()
+    if own == other:
+        return True
+    short, long = sorted((own, other), key=len)
+    if len(short) < MIN_WORDS or len(long) > len(short) + 1:
+        return False
+    at = next((i for i, (a, b) in enumerate(zip(short, long, strict=False)) if a != b), len(short))
+    return short[at + (len(short) == len(long)) :] == long[at + 1 :]
+
+
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that repeat an earlier one, in the columns they came with.
 
@@ -107,56 +123,63 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     shared = stored(halves.groupBy("half").agg(F.min("code").alias("a"), F.max("code").alias("b"))
                     .where("a <> b").select("half"), "shared-halves")
     alike = halves.join(shared, "half", "left_semi").select("code").distinct()
-    chosen = firsts.join(alike, "code", "left_semi").select("code", "first.*")
+    first = F.struct(*(F.col(f"first.{c}") for c in PLACE))
+    chosen = firsts.join(alike.withColumn("alike", F.lit(True)), "code", "left").where(
+        F.col("alike") | (first < F.col("last"))).select("code", "first.*", F.coalesce("alike", F.lit(False)).alias("alike"))
 
     def neighbourhoods(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        of: dict[tuple, dict[int, int]] = {}
-        for doc, t, line, code in zip(*(wanted.column(c).to_pylist() for c in (*PLACE, "code")), strict=True):
-            of.setdefault((doc, t), {})[line] = code
+        of: dict[tuple, dict[int, tuple[int, bool]]] = {}
+        for doc, t, line, *code in zip(*(wanted.column(c).to_pylist() for c in (*PLACE, "code", "alike")), strict=True):
+            of.setdefault((doc, t), {})[line] = tuple(code)
         keys = list(zip(texts.column("doc_id").to_pylist(), texts.column(tag).to_pylist(), strict=True))
         use = list({key: i for i, key in enumerate(keys) if key in of}.values())
         text = texts.column("text").take(pa.array(use, pa.int64())).to_pylist()
         found = _Lines([t.encode() for t in text], [set(of[keys[i]]) for i in use])
         who = [keys[use[i]] for i in found.text]
-        line, position, rest = found.without_each_word()
+        codes = [of[k][j] for k, j in zip(who, found.line, strict=True)]
+        near = np.array([c[1] for c in codes], bool)
+        line, position, rest = (c[np.repeat(near, found.n)] for c in found.without_each_word())
         line = np.concatenate([np.arange(len(who)), line])
         columns = [np.array(c, np.int64)[line] for c in (
-            [k[0] for k in who], [k[1] for k in who], found.line,
-            [of[k][j] for k, j in zip(who, found.line, strict=True)])]
+            [k[0] for k in who], [k[1] for k in who], found.line, [c[0] for c in codes])]
         return pa.table({
-            "key": np.concatenate([found.whole(), rest]),
+            "key": pa.array(np.concatenate([found.whole(), rest]), mask=~near[line]),
             "position": np.concatenate([np.full(len(who), -1), position]).astype(np.int32),
-            "doc_id": columns[0], "tag": columns[1], "line": columns[2].astype(np.int32), "code": columns[3]})
+            "doc_id": columns[0], "tag": columns[1], "line": columns[2].astype(np.int32), "code": columns[3],
+            "words": pa.concat_arrays([pa.array(found.spoken(), pa.binary()), pa.nulls(len(rest), pa.binary())])})
 
     texts = rows.groupBy(group)
-    variants = stored(texts.cogroup(chosen.groupBy("group")).applyInArrow(
-        neighbourhoods, "key long, position int, doc_id long, tag long, line int, code long"), "variants")
+    chosen_lines = stored(texts.cogroup(chosen.groupBy("group")).applyInArrow(
+        neighbourhoods, "key long, position int, doc_id long, tag long, line int, code long, words binary"), "variants")
+    variants = chosen_lines.where("key IS NOT NULL").drop("words")
     met = stored(variants.groupBy("key").agg(F.min("code").alias("a"), F.max("code").alias("b"))
                  .where("a <> b").select("key"), "shared-variants")
     meeting = stored(variants.join(met, "key", "left_semi"), "meeting-variants")
     left_out, whole = meeting.where("position >= 0"), meeting.where("position < 0")
-    earliest = left_out.groupBy("key", "position").agg(F.min(place).alias("least"), F.max(place).alias("most")).where(
+    own = F.struct(*PLACE, "code")
+    earliest = left_out.groupBy("key", "position").agg(F.min(own).alias("least"), F.max(own).alias("most")).where(
         "least < most").select("key", "position", "least")
-    changed = left_out.join(earliest, ["key", "position"]).where(place > F.col("least")).select("code")
-    longer = left_out.select("key", F.col("code").alias("longer"), place.alias("there")).distinct()
-    both = whole.select("key", "code", place.alias("here")).join(longer, "key")
-    lacking = both.select(F.when(F.col("here") > F.col("there"), F.col("code")).otherwise(F.col("longer")).alias("code"))
-    near = stored(changed.union(lacking).distinct(), "near-lines")
-
-    first = F.struct(*(F.col(f"first.{c}") for c in PLACE)).alias("first")
-    verdicts = firsts.join(near.withColumn("near", F.lit(True)), "code", "left").select(
-        "code", first, "last", F.coalesce("near", F.lit(False)).alias("near")).where("near OR first < last")
-    gone = lines.select("group", *PLACE, "code").join(verdicts, "code").where(F.col("near") | (place > F.col("first")))
+    changed = left_out.join(earliest, ["key", "position"]).where(own > F.col("least")).select("code", F.col("least.code").alias("earlier"))
+    longer = left_out.select("key", own.alias("there")).distinct()
+    both = whole.select("key", own.alias("here")).join(longer, "key")
+    lacking = both.select(F.greatest("here", "there")["code"].alias("code"), F.least("here", "there")["code"].alias("earlier"))
+    near = stored(changed.union(lacking).groupBy("code").agg(F.min("earlier").alias("earlier")), "near-lines")
+
+    words = chosen_lines.where("words IS NOT NULL").select(F.col("code").alias("earlier"), "words")
+    repeated = firsts.where(first < F.col("last")).select(F.col("code").alias("earlier"), first.alias("first")).join(words, "earlier")
+    again = lines.select("group", *PLACE, F.col("code").alias("earlier")).join(repeated, "earlier").where(place > F.col("first"))
+    once = firsts.select("code", "first.*").join(near, "code").join(words, "earlier")
+    gone = again.select("group", *PLACE, "words").union(once.select("group", *PLACE, "words"))
 
     names = documents.columns
 
     def without(texts: pa.Table, gone: pa.Table) -> pa.Table:
-        of: dict[tuple, set[int]] = {}
-        for doc, t, line in zip(*(gone.column(c).to_pylist() for c in PLACE), strict=True):
-            of.setdefault((doc, t), set()).add(line)
+        of: dict[tuple, dict[int, bytes]] = {}
+        for doc, t, line, earlier in zip(*(gone.column(c).to_pylist() for c in (*PLACE, "words")), strict=True):
+            of.setdefault((doc, t), {})[line] = earlier
         keys = zip(texts.column("doc_id").to_pylist(), texts.column(tag).to_pylist(), strict=True)
         out = [text if key not in of or text is None else
-               "\n".join([line for j, line in enumerate(text.split("\n")) if j not in of[key]])
+               "\n".join([line for j, line in enumerate(text.split("\n")) if j not in of[key] or not repeats(line, of[key][j])])
                for key, text in zip(keys, texts.column("text").to_pylist(), strict=True)]
         return texts.select(names).set_column(names.index("text"), "text", pa.array(out, texts.schema.field("text").type))
 

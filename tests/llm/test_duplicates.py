@@ -123,6 +123,15 @@ def test_short_and_unspaced_lines_go_when_they_repeat(spark):
     assert got == {1: rows[0][1], 2: "\none two three five", 3: "more\n空气质量今天不好"}
 
 
+def test_lines_with_equal_hashes_but_other_words_stay(spark):
+    # Made up for the test: two words whose polynomial hashes modulo 2**64 are equal for any odd base.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rows = [(1, f"{one} and again {one} end"), (2, f"{other} and again {other} end"), (3, one), (4, other), (5, one)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == dict(rows) | {5: ""}
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(4)
     new = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
