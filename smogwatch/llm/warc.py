@@ -19,6 +19,7 @@ from smogwatch.llm.common import stored
 from smogwatch.session import run_dir
 
 VERSION = b"WARC/1.0\r\n"
+ANY_VERSION = re.compile(rb"WARC/1\.[0-9]+\r\n")
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
 REVISIT_BYTES = 1000
@@ -73,13 +74,14 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) ->
 
 def _record_at(data: bytes, at: int) -> tuple[dict, int] | None:
     """The record that starts at ``at`` and where it ends, or None if a check fails."""
-    if data[at : at + len(VERSION)] != VERSION:
+    version = ANY_VERSION.match(data, at)
+    if not version:
         return None
     body = data.find(END, at) + len(END)
     if body < len(END):
         return None
     fields = {}
-    for line in data[at + len(VERSION) : body - len(END)].split(b"\r\n"):
+    for line in data[version.end() : body - len(END)].split(b"\r\n"):
         name, colon, value = line.partition(b":")
         if not colon:
             return None
@@ -114,10 +116,11 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
 
     Positions are those in the file; for a record inside a gzip member, the
     member's. A member whose content is damaged gives its good records and a
-    gap with the number of inflated bytes left out.
+    gap with the number of inflated bytes left out. Content that is gzipped once
+    more isn't read and is such a gap as a whole.
     """
     at = gap = 0
-    start = re.compile(re.escape(GZIP) + b"|" + re.escape(VERSION))
+    start = re.compile(re.escape(GZIP) + b"|" + ANY_VERSION.pattern)
     while at < len(data):
         member = _member_at(data, at)
         found = None if member else _record_at(data, at)
@@ -125,7 +128,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
             if gap < at:
                 yield gap, at - gap, None
             if member:
-                for _, skipped, record in salvage(member[0]) if GZIP != member[0][:3] else ():
+                twice = member[0].startswith(GZIP)
+                for _, skipped, record in [(0, len(member[0]), None)] if twice else salvage(member[0]):
                     yield at, skipped, record
             else:
                 yield at, 0, found[0]

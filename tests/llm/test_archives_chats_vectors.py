@@ -48,6 +48,16 @@ def test_damaged_archives_give_their_other_records(spark, tmp_path):
     assert bytes(rows[2].payload) == b"third"
 
 
+def test_archives_of_other_versions_and_unread_members_are_told():
+    # Deliberately corrupted for the test: one payload byte is changed, and one member is gzipped twice.
+    a, b, c = (record(n, p).replace(b"WARC/1.0", b"WARC/1.1") for n, p in (("a", b"first"), ("b", b"second"), ("c", b"third")))
+    b = b.replace(b"second", b"sfcond")
+    assert [(s, r and r["warc-record-id"]) for _, s, r in salvage(a + b + c)] == [(0, "a"), (len(b), None), (0, "c")]
+    inner = gzip.compress(a)
+    found = list(salvage(gzip.compress(inner) + gzip.compress(c)))
+    assert [(s, r and r["warc-record-id"]) for _, s, r in found] == [(len(inner), None), (0, "c")]
+
+
 def test_chats_read_back(spark):
     # Made up for the test: turns whose texts and roles hold control strings.
     chats = {
