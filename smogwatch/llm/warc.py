@@ -23,6 +23,10 @@ ANY_VERSION = re.compile(rb"WARC/1\.[0-9]+\r\n")
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
 REVISIT_BYTES = 1000
+#: Most bytes of an archive file, as one task reads it whole; only a single longer record may pass it.
+FILE_BYTES = 1 << 27
+#: More than a record's header takes besides the URL.
+HEAD_BYTES = 512
 RECORD_SCHEMA = (
     "file string, position long, skipped long, record_type string, record_id string, target_uri string, "
     "refers_to string, payload_digest string, payload_length long, payload binary"
@@ -37,9 +41,12 @@ def _page_of(record_name: str) -> Column:
     return F.regexp_extract(record_name, r"^<page:(-?\d+)>$", 1).try_cast("long")
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) -> None:
+def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000, file_bytes: int = FILE_BYTES) -> None:
     """Write one record per page to WARC files under ``path``.
 
+    A file has at most ``records_per_file`` records and ``file_bytes`` bytes, or
+    a single longer record. Long pages go to files of their own with fewer records.
+
     Among pages with equal content of at least ``REVISIT_BYTES`` bytes, the one
     with the largest ``page_id`` keeps it and the others refer to it. A null
     ``html`` is empty content; rows with a null ``page_id`` are written as
@@ -53,6 +60,11 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) ->
         seen.where((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull()).groupBy("digest")
         .agg(F.max("page_id").alias("keeper"), F.min("page_id").alias("least")).where("keeper > least")
         .select("digest", "keeper"), "repeated-pages")
+    counts = [records_per_file]
+    while counts[-1] > 1:
+        counts.append(max(counts[-1] // 8, 1))
+    length = F.col("size").cast("long") + F.coalesce(F.octet_length("url"), F.lit(0)) + HEAD_BYTES
+    fitting = F.coalesce(*(F.when(length * n <= file_bytes, n) for n in counts), F.lit(1))
     known = seen.join(repeated, "digest", "left")
     revisit = F.col("keeper").isNotNull() & F.col("page_id").isNotNull() & (F.col("page_id") != F.col("keeper"))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", " ")
@@ -68,8 +80,10 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) ->
         F.lit(END.decode()),
     )
     record = F.concat(head, F.when(revisit, F.lit("")).otherwise(F.col("html")))
-    (known.select(record.alias("value")).write.option("lineSep", END.decode())
-     .option("maxRecordsPerFile", records_per_file).text(path))
+    found = [r.n for r in seen.select(fitting.alias("n")).distinct().collect()] or [records_per_file]
+    for i, n in enumerate(found):
+        (known.where(fitting == n).select(record.alias("value")).write.mode("append" if i else "error")
+         .option("lineSep", END.decode()).option("maxRecordsPerFile", n).text(path))
 
 
 def _record_at(data: bytes, at: int) -> tuple[dict, int] | None:

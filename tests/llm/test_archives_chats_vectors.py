@@ -3,12 +3,13 @@
 import gzip
 import hashlib
 import math
+import os
 
 import numpy as np
 
 from smogwatch.llm.chat import chat_digests, format_chats
 from smogwatch.llm.nearest import nearest
-from smogwatch.llm.warc import archive_round_trip, read_archives, salvage
+from smogwatch.llm.warc import archive_round_trip, read_archives, salvage, write_archives
 
 PAGES = "page_id long, url string, html string, digest string"
 
@@ -28,6 +29,19 @@ def test_pages_survive_the_archive(spark):
     assert archive_round_trip(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_archive_files_stay_under_a_byte_bound(spark, tmp_path):
+    sizes = [10] * 40 + [3000] * 20 + [30_000] * 3
+    pages = spark.createDataFrame([(i, "u", chr(97 + i % 26) * n + str(i), "own") for i, n in enumerate(sizes)], PAGES)
+    write_archives(pages.coalesce(1), str(tmp_path / "pages"), records_per_file=20, file_bytes=20_000)
+    files = {}
+    for r in read_archives(spark, str(tmp_path / "pages")).collect():
+        files.setdefault(r.file, []).append(r.record_id)
+    assert sorted(i for own in files.values() for i in own) == sorted(f"<page:{i}>" for i in range(len(sizes)))
+    for file, own in files.items():
+        assert len(own) == 1 or len(own) <= 20 and os.path.getsize(file.removeprefix("file:")) <= 20_000
+    assert len(files) < len(sizes) / 2
+
+
 def record(name, payload):
     return (f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: {name}\r\nWARC-Payload-Digest: sha1:"
             f"{hashlib.sha1(payload).hexdigest()}\r\nContent-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
