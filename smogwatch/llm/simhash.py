@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogwatch.llm.common import fresh, stored
@@ -129,37 +129,52 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return routed.groupBy("tree", "leaf").applyInPandas(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the least id that links reach.
-
-    Texts without words have fingerprint zero and are linked like any other.
-    Repeated rows and ids each keep their row; a null id keeps its row too but
-    never names a component unless all members' ids are null. Other columns are
-    ignored.
-    """
+def fingerprinted(documents: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every document and its text's fingerprint, ``code``."""
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t) for t in texts], dtype="int64")
 
-    prints = stored(documents.select("doc_id", fingerprints(F.col("text").cast("binary")).alias("code")), "fingerprints")
-    firsts = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first")), "codes")
+    return stored(documents.select(*columns, fingerprints(F.col("text").cast("binary")).alias("code")), "fingerprints")
+
+
+def group_names(prints: DataFrame, name: Column, max_bits: int) -> DataFrame:
+    """Each fingerprint (``code``) of ``prints`` and the least ``name`` that links reach from it."""
+    firsts = stored(prints.groupBy("code").agg(F.min(name).alias("first")), "codes")
     roots = connected(near_links(firsts, max_bits))
     grouped = firsts.join(roots.withColumnRenamed("node", "code"), "code")
     least = grouped.groupBy("root").agg(F.min("first").alias("least"))
     members = grouped.join(least, "root").select("code", "least")
-    names = firsts.join(members, "code", "left").select("code", F.coalesce("least", "first").alias("component_id"))
+    return firsts.join(members, "code", "left").select("code", F.coalesce("least", "first").alias("name"))
+
+
+def near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the least id that links reach.
+
+    Texts without words have fingerprint zero and are linked like any other.
+    Repeated rows and ids each keep their row; a null id keeps its row too but
+    never names a component unless all members' ids are null. Other columns are
+    ignored.
+    """
+    prints = fingerprinted(documents, "doc_id")
+    names = group_names(prints, F.col("doc_id"), max_bits)
     return prints.join(names, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), F.col("name").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one row of each group of near-duplicates: the one that names it.
+    """``documents`` with one row of each group of near-duplicates: one with the group's least id.
 
-    Rows with a null id stay; of rows that repeat the naming id, one stays.
+    Rows with a null id stay. Different texts under one id are told apart by a
+    hash, so each stands for its own group.
     """
-    keep = fresh("keep")
-    named = near_duplicates(documents, max_bits).where("doc_id = component_id").select(F.col("doc_id").alias(keep)).distinct()
-    known = documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    kept = known.join(named, known["doc_id"] == named[keep], "left_semi")
-    return kept.unionByName(documents.where("doc_id IS NULL"))
+    tag, keep = fresh("tag"), (fresh("id"), fresh("text"))
+    tagged = documents.withColumn(tag, F.xxhash64("text"))
+    prints = fingerprinted(tagged, "doc_id", F.col(tag).alias("tag"))
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "tag"))
+    named = group_names(prints, row, max_bits).where("name IS NOT NULL").select(
+        F.col("name.doc_id").alias(keep[0]), F.col("name.tag").alias(keep[1])).distinct()
+    known = tagged.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", tag])
+    kept = known.join(named, (known["doc_id"] == named[keep[0]]) & (known[tag] == named[keep[1]]), "left_semi")
+    return kept.drop(tag).unionByName(documents.where("doc_id IS NULL"))

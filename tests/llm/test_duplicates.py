@@ -66,6 +66,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(7, a), (7, b), (7, a), (3, c), (7, c), (8, b), (None, a)]
+    kept = drop_near_duplicates(documents(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(7, a), (7, b), (3, c), (None, a)], key=str)
+
+
 def test_links_across_tree_borders_are_kept():
     """Codes around each other's vantage borders share a leaf whenever they are within reach."""
     rng = np.random.default_rng(5)
