@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogwatch.llm import (
-    decontaminate, line_dedup, nearest, packing, quality, simhash, substring_dedup, toxicity, warc,
+    bpe, decontaminate, divergence, line_dedup, nearest, packing, quality, simhash, substring_dedup, toxicity, warc, whitening,
 )
 from smogwatch.llm.common import in_training_fold, read_table
 
 
-def vocabulary_file() -> str:
-    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
+    """A BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +70,36 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that earlier lines of any document have, up to one word."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "text", F.size(F.split("text", "\n")).cast("long").alias("n_lines"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of the tokens and of the text they decode to."""
+    vocabulary = vocabulary_file("word_bpe_49k.json")
+    found = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary)
+    return found.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened components, one per row, with its exact distance from the mean.
+
+    Vectors are first rounded down to a grid of 64 steps, so that sums over them
+    are exact. ``deviation`` is null if it is too large for a long.
+    """
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("v"))
+    finite = F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    grid = F.transform("v", lambda c: F.floor(c * 64) + 1_000_000)
+    found = whitening.whiten(vectors.where(F.col("v").isNotNull() & finite).select("vec_id", grid.alias("x")))
+    sums = F.array(*map(F.lit, found.sums)).cast("array<long>")
+    far = F.aggregate(F.zip_with("x", sums, lambda x, s: (x * found.n - s).cast("decimal(19,0)")),
+                      F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    shares = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return found.rows.select("vec_id", far.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source's words differ from those of its language's other sources and of the whole language."""
+    return divergence.divergence(read_table(spark, folder, "documents"))
