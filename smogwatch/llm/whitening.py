@@ -92,7 +92,7 @@ def whiten(vectors: DataFrame, components: int = 16) -> Whitened:
         return Whitened(every.select("vec_id", "x", F.array().cast("array<double>").alias("whitened")), n, sums, [], 0.0)
 
     centre = [s / n for s in sums]
-    matrix, splits = _matrix(fit, centre), max(fit.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    matrix, splits = _matrix(fit, centre), int(spark.conf.get("spark.sql.shuffle.partitions"))
     variance, axes = np.linalg.eigh(_scatter(matrix, splits) / n)
     chosen = [k for k in np.argsort(-variance)[:components] if variance[k] > NOISE * variance.max()]
     scaled = axes[:, chosen] / np.sqrt(variance[chosen])
