@@ -18,15 +18,18 @@ def encode_record(*fields: str) -> Column:
     return F.to_json(F.struct(*[F.col(f) for f in (fields or RECORD_FIELDS)]))
 
 
-def parsed_text(value) -> Column:
-    """The payload's fields as text, or null if it isn't exactly one JSON object.
+def parsed_messages(messages: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and ``j``: the payload's fields as text, or null if it isn't exactly one JSON object.
 
     The parser stops at the end of the first value it finds. Inside an array it
     has to read on, so text after the object is an error or a second element.
+
+    ``explode`` of one element makes parsing a step of its own. As a plain column,
+    Spark would copy the parser into every filter and field that uses it.
     """
-    v = F.col(value) if isinstance(value, str) else value
-    found = F.from_json(F.concat(F.lit("["), v, F.lit("]")), T.ArrayType(TEXT_SCHEMA), STRICT)
-    return F.when((F.size(found) == 1) & v.rlike(r"\}\s*\z"), F.get(found, 0))
+    whole = F.when(F.col("value").rlike(r"\}\s*\z"), F.concat(F.lit("["), "value", F.lit("]")))
+    found = F.explode(F.array(F.from_json(whole, T.ArrayType(TEXT_SCHEMA), STRICT))).alias("found")
+    return messages.select(*keep, found).select(*keep, F.when(F.size("found") == 1, F.get("found", F.lit(0))).alias("j"))
 
 
 def is_object(parsed: str = "j") -> Column:
@@ -61,5 +64,4 @@ def typed_fields(parsed: str = "j") -> list[Column]:
 def decode_records(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed records of the payloads that parse as JSON objects; others are dropped."""
     keep = keep if keep is not None else ["topic", "kafka_partition", "kafka_offset"]
-    parsed = messages.select(*keep, parsed_text("value").alias("j"))
-    return parsed.where(is_object("j")).select(*keep, *typed_fields("j"))
+    return parsed_messages(messages, *keep).where(is_object("j")).select(*keep, *typed_fields("j"))

@@ -18,8 +18,8 @@ WHITESPACE = " \t\r\n\f"
 # The text that marks a missing measure in the landed files.
 MISSING_MARK = "mq"
 
-# Exact type used to average measures before rounding (values carry at most a few decimals).
-MEASURE_DECIMAL = "decimal(18,6)"
+# Exact type used to average measures before rounding: 18 digits before the point and 15 after it.
+MEASURE_DECIMAL = "decimal(33,15)"
 
 
 def _c(c) -> Column:
@@ -89,11 +89,11 @@ def round_half_away(value, scale: int = 2) -> Column:
 def exact_mean(values, scale: int = 2) -> Column:
     """Aggregate: exact decimal mean of the non-null values, rounded half away from zero.
 
-    The sum is exact and the quotient keeps 16 decimals before the final
-    rounding, so no mean is rounded twice across a half.
+    The sum is exact and the quotient keeps two decimals more than the values,
+    so no mean of up to 100 values is rounded twice across a half.
     """
     v = _c(values)
-    return round_half_away(F.sum(v) / F.count(v), scale)
+    return round_half_away(F.sum(v).try_cast("decimal(36,15)") / F.count(v), scale)
 
 
 def file_month(source_file) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,10 @@ class NaiveBayesModel:
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("prediction", self.prediction())
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``prediction`` and ``prob_alert``, the probability of class 0."""
+        return self.transform(rows).withColumn("prob_alert", self.probability(0))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
             (c, n, p, *t) for c, n, p, t in zip(self.classes, self.counts, self.priors, self.thetas)
@@ -134,6 +140,34 @@ class NaiveBayesModel:
         return NaiveBayesModel(**json.loads(body))
 
 
+@dataclass
+class PipelineClassifier:
+    """A fitted Spark ML pipeline from the feature columns to ``prediction``, scored and saved like Naive Bayes."""
+
+    stages: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.score(rows).drop("prob_alert")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``prediction`` and ``prob_alert``, the probability of class 0."""
+        alert = F.get(vector_to_array("probability"), F.lit(0)).alias("prob_alert")
+        return self.stages.transform(rows).select(*rows.columns, "prediction", alert)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a line that names the kind of model to a new folder, and the pipeline to a folder in it."""
+        spark.createDataFrame([(json.dumps({"pipeline": "stages"}),)], "value string").coalesce(1).write.text(path)
+        self.stages.save(f"{path}/stages")
+
+
+def load_model(spark: SparkSession, path: str) -> NaiveBayesModel | PipelineClassifier:
+    """The model that a training job saved to ``path``, whatever its kind."""
+    body = json.loads(spark.read.text(path).first()["value"])
+    if "pipeline" in body:
+        return PipelineClassifier(PipelineModel.load(f"{path}/{body['pipeline']}"))
+    return NaiveBayesModel(**body)
+
+
 def class_sums(train: DataFrame, features=FEATURES) -> DataFrame:
     """Per-class row count and feature sums: the sufficient statistics of the model."""
     return train.groupBy(F.col("label").cast("int").alias("class")).agg(

@@ -83,11 +83,9 @@ def round_means(readings: DataFrame, measure: str = "t") -> DataFrame:
     return (
         timed.where(F.col("x").isNotNull())
         .groupBy(F.col("numer_sta").alias("insee"), F.col("day").alias("date"))
-        .agg(F.count("x").alias("n"), F.sum("x").alias("s"))
-        .select(
-            "insee", "date", "n",
-            F.col("s").cast("decimal(18,2)").alias(f"{measure}_sum"),
-            P.round_half_away(F.col("s") / F.col("n"), 2).cast("double").alias(f"{measure}_mean"),
+        .agg(
+            F.count("x").alias("n"), F.sum("x").try_cast("decimal(18,2)").alias(f"{measure}_sum"),
+            P.exact_mean("x").cast("double").alias(f"{measure}_mean"),
         )
     )
 

@@ -117,9 +117,7 @@ def late_messages(messages: DataFrame, min_lag_days: int = 1) -> DataFrame:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decode status: the first failing check, else ok."""
-    parsed = messages.select(
-        "topic", "kafka_partition", "kafka_offset", "msg_ts", "value", codec.parsed_text("value").alias("j")
-    )
+    parsed = codec.parsed_messages(messages, "topic", "kafka_partition", "kafka_offset", "msg_ts", "value")
     insee_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json("value"), "$.insee", "variant"))
     valeur = codec.P.number(F.col("j.valeur"))
     label = codec.whole_number(F.col("j.qualificatif"))
@@ -141,10 +139,7 @@ def hourly_topic_counts(messages: DataFrame) -> DataFrame:
     """Messages, decodable messages and payload bytes per topic and broker hour."""
     parts = [part("msg_ts") for part in (F.year, F.month, F.day, F.hour)]
     hour = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0).cast("decimal(8,6)"))
-    parsed = messages.select(
-        "topic", hour.alias("hour_start"), "value",
-        codec.parsed_text("value").alias("j"),
-    )
+    parsed = codec.parsed_messages(messages.select("topic", hour.alias("hour_start"), "value"), "topic", "hour_start", "value")
     return parsed.groupBy("topic", "hour_start").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.sum(codec.is_object("j").cast("long")).alias("n_valid"),

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,7 +30,8 @@ def compare_models(spark: SparkSession, root: str, model_dir: str | None = None)
     """
     session.shared_dir(spark)
     split = M.split_examples(PM.examples(spark, root)).checkpoint()
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="vector").transform(split)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="vector")
+    vectors = assembler.transform(split)
     train, scored = vectors.where("split = 'train'"), vectors.where("split = 'test'")
     bayes = M.fit_naive_bayes(train)
     learned = {
@@ -47,7 +49,8 @@ def compare_models(spark: SparkSession, root: str, model_dir: str | None = None)
     if best == "naive_bayes":
         bayes.save(spark, path)
     else:
-        learned[best].save(path)
+        chosen = learned[best].copy().setPredictionCol("prediction").setProbabilityCol("probability")
+        M.PipelineClassifier(PipelineModel([assembler, chosen])).save(spark, path)
     return spark.createDataFrame([(*r, r.model == best) for r in quality], M.COMPARISON_SCHEMA)
 
 

@@ -9,19 +9,15 @@ from smogwatch.streaming.alerts import live_scorable, score, startup_model
 
 def scored_live(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     model = startup_model(spark, root, model_dir)
-    live = live_scorable(tables.messages(spark, root))
-    s0, s1 = model.scores()
-    return score(model, live).withColumn("prob_alert", model.probability(0)).withColumn(
-        "pred_int", (s1 > s0).cast("int")
-    )
+    scored = score(model, live_scorable(tables.messages(spark, root)))
+    return scored.withColumn("prediction", F.col("prediction").cast("int"))
 
 
 def score_live_batch(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Every live record's alert probability, prediction and verdict."""
     s = scored_live(spark, root, model_dir)
     return s.select(
-        "topic", "kafka_partition", "kafka_offset", "insee", "date", "prob_alert",
-        F.col("pred_int").alias("prediction"), F.when(F.col("pred_int") == 1, "ok").otherwise("alert").alias("verdict"),
+        "topic", "kafka_partition", "kafka_offset", "insee", "date", "prob_alert", "prediction", "verdict",
     )
 
 
@@ -30,6 +26,6 @@ def alerts_per_day(spark: SparkSession, root: str, model_dir: str | None = None)
     s = scored_live(spark, root, model_dir)
     return s.groupBy("date").agg(
         F.count(F.lit(1)).alias("n_scored"),
-        F.sum((F.col("pred_int") == 0).cast("long")).alias("n_alert"),
+        F.sum((F.col("prediction") == 0).cast("long")).alias("n_alert"),
         F.countDistinct("insee").alias("n_stations"),
     )

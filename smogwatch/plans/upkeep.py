@@ -41,10 +41,15 @@ def _measured_index(spark: SparkSession, root: str) -> DataFrame:
     return stations.join(REC.measured_only(I.labelled_index(scan_index(spark, root))), "commune").drop("commune")
 
 
-def settle_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    """Replace forecast index values of the archive by the measured ones, and return the whole new archive."""
-    table = new_archive(spark)
-    A.overwrite_archive(REC.settle_forecasts(PM.archive_rows(spark, root), _measured_index(spark, root)), table)
+def settle_forecasts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Replace forecast index values in an archive table by the measured ones, and return the whole archive.
+
+    Without ``table``, a new one is made from the landed archive.
+    """
+    if table is None:
+        table = new_archive(spark)
+        A.append_archive(PM.archive_rows(spark, root), table)
+    A.replace_archive(REC.settle_forecasts(A.scan_archive(spark, table), _measured_index(spark, root)), table)
     return A.scan_archive(spark, table)
 
 

@@ -90,14 +90,3 @@ FILING_SCHEMA = T.StructType(
         T.StructField("filed_at", T.TimestampNTZType()),
     ]
 )
-
-SITE_SCHEMA = T.StructType(
-    [
-        T.StructField("insee", T.StringType()),
-        T.StructField("commune", T.StringType()),
-        T.StructField("station_name", T.StringType()),
-        T.StructField("latitude", T.DoubleType()),
-        T.StructField("longitude", T.DoubleType()),
-        T.StructField("altitude_m", T.IntegerType()),
-    ]
-)

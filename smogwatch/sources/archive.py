@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smogwatch.schemas import ARCHIVE_COLUMNS, archive_schema
+from smogwatch.session import run_dir
 
 
 def archive_ddl(scale: int = 0) -> str:
@@ -34,6 +35,23 @@ def overwrite_archive(rows: DataFrame, table: str) -> None:
     rows.select(*ARCHIVE_COLUMNS).write.mode("overwrite").saveAsTable(table)
 
 
+def replace_archive(rows: DataFrame, table: str) -> None:
+    """Make ``rows``, which may come from the archive itself, its whole content, streamed rows included.
+
+    They are written to a new folder before the table moves there, so a failure
+    leaves the archive as it was. The old files stay, for whoever still reads
+    them. A stream into the archive has to be stopped first; restarted, it goes on
+    with new messages.
+    """
+    spark = rows.sparkSession
+    for part, content in ((table, rows), (streamed_part(table), rows.limit(0))):
+        if spark.catalog.tableExists(part):
+            path = run_dir(spark, part)
+            content.select(*ARCHIVE_COLUMNS).write.parquet(path)
+            spark.sql(f"ALTER TABLE {part} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(part)
+
+
 def scan_archive(spark: SparkSession, table: str) -> DataFrame:
     """The whole archive: the rows that batch jobs appended and those that a stream added."""
     rows = spark.table(table).select(*ARCHIVE_COLUMNS)

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from smogwatch.schemas import READING_COLUMNS, RESPONSE_SCHEMA
 
-TABLE_NAMES = ["synop_readings", "weather_sites", "index_responses", "topic_messages", "pollution_archive"]
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -30,7 +28,7 @@ def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
     """Readings from landed monthly files: ``;``-separated text with a header line, gzipped or not.
 
     Every file has its own column order, which its header names. Values stay
-    text, and empty ones are null. ``source_file`` is the name of the file.
+    text; a field with nothing in it is null, and one of two quotes is an empty text. ``source_file`` is the name of the file.
     A file without a header that names all columns is an error.
     """
     names = READING_COLUMNS[:-1]
@@ -45,7 +43,8 @@ def read_reading_files(spark: SparkSession, path: str) -> DataFrame:
         "header", F.coalesce("header", missing))  # one short header per file, so the broadcast is small
 
     def field(name: str) -> Column:
-        return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit("")).alias(name)
+        text = F.get("fields", F.array_position("header", name).cast("int") - 1)
+        return F.when(text == '""', "").otherwise(F.nullif(text, F.lit(""))).alias(name)
 
     return rows.select(*(field(c) for c in names), "source_file")
 

@@ -45,17 +45,6 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def read_topics(spark: SparkSession, source: TopicSource, topics) -> DataFrame:
-    """All messages of the listed topics, as one batch."""
-    names = topic_list(topics)
-    if source.kind == "kafka":
-        raw = (spark.read.format("kafka").options(**source.options).option("subscribe", ",".join(names))
-               .option("startingOffsets", "earliest").load())
-        return _from_kafka(raw)
-    log = spark.read.schema(MESSAGE_SCHEMA).parquet(source.path)
-    return log.where(F.col("topic").isin(names)).select(*MESSAGE_SCHEMA.fieldNames())
-
-
 def stream_topics(spark: SparkSession, source: TopicSource, topics) -> DataFrame:
     """A stream of the listed topics' messages from the earliest offset."""
     names = topic_list(topics)

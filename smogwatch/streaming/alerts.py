@@ -22,13 +22,14 @@ from smogwatch.sources import tables
 from smogwatch.sources.topics import read_partitioned_text, stream_topics
 from smogwatch.streaming.runner import finish, with_trigger
 
+AlertModel = M.NaiveBayesModel | M.PipelineClassifier
 SCORED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "insee", "date", *FEATURES, "prediction"]
 
 
-def startup_model(spark: SparkSession, root: str, model_dir: str | None = None) -> M.NaiveBayesModel:
+def startup_model(spark: SparkSession, root: str, model_dir: str | None = None) -> AlertModel:
     """The model that the training job saved to ``model_dir``, or one fitted as that job does if none is named."""
     if model_dir:
-        return M.NaiveBayesModel.load(spark, model_dir)
+        return M.load_model(spark, model_dir)
     split = M.split_examples(M.examples(PM.archive_rows(spark, root)))
     return PM.fitted(split)
 
@@ -38,9 +39,8 @@ def live_scorable(messages: DataFrame) -> DataFrame:
     return M.valid_rows(REC.live_records(messages, LIVE_TOPIC))
 
 
-def score(model: M.NaiveBayesModel, live: DataFrame) -> DataFrame:
-    scored = model.transform(live)
-    return scored.withColumn("verdict", F.when(F.col("prediction") == 1, "ok").otherwise("alert"))
+def score(model: AlertModel, live: DataFrame) -> DataFrame:
+    return model.score(live).withColumn("verdict", F.when(F.col("prediction") == 1, "ok").otherwise("alert"))
 
 
 def _live_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -48,14 +48,14 @@ def _live_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_topics(spark, source, LIVE_TOPIC)
 
 
-def start_scoring(spark: SparkSession, model: M.NaiveBayesModel, messages: DataFrame, out: str,
+def start_scoring(spark: SparkSession, model: AlertModel, messages: DataFrame, out: str,
                   checkpoint: str, drain: bool = True):
     scored = score(model, live_scorable(messages)).select(*SCORED_COLUMNS)
     writer = scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return finish(with_trigger(writer, drain).start(), drain)
 
 
-def start_alerts(spark: SparkSession, model: M.NaiveBayesModel, messages: DataFrame, out: str,
+def start_alerts(spark: SparkSession, model: AlertModel, messages: DataFrame, out: str,
                  checkpoint: str, drain: bool = True):
     filed = score(model, live_scorable(messages)).select("verdict", "value")
     writer = (filed.writeStream.format("text").partitionBy("verdict").option("path", out)
@@ -89,7 +89,7 @@ def stream_score_alerts(spark: SparkSession, root: str, model_dir: str | None =
     checkpoint = f"{out}-checkpoint"
     start_alerts(spark, model, _live_stream(spark, root), out, checkpoint)
     filed = read_alerts(spark, out)
-    parsed = filed.select("verdict", "value", codec.parsed_text("value").alias("j"))
+    parsed = codec.parsed_messages(filed, "verdict", "value")
     return parsed.select(
         "verdict", F.col("j.insee").alias("insee"), codec.P.iso_date(F.col("j.date")).alias("date"), "value"
     )

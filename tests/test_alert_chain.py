@@ -4,14 +4,18 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from smogwatch.operators import model as M
 from smogwatch.operators import records as REC
 from smogwatch.plans import forecasts, messages, model, publish, scoring, upkeep
 from smogwatch.schemas import FEATURES, LIVE_TOPIC, archive_schema
 from smogwatch.sources import archive as A
 from smogwatch.sources import tables
+from smogwatch.streaming import archive as AR
 from smogwatch.streaming import latency
 from tests.conftest import data_root
 
@@ -53,9 +57,23 @@ def test_most_accurate_model_is_chosen_and_saved(spark, root, tmp_path):
     del rows["majority"]
     best = min(rows.values(), key=lambda r: (-r.accuracy, r.model))
     assert [r.model for r in rows.values() if r.chosen] == [best.model]
-    if best.model == "logistic_regression":
-        assert LogisticRegressionModel.load(path).numFeatures == len(FEATURES)
-    assert os.listdir(path)
+    scored = scoring.score_live_batch(spark, root, path).collect()
+    positions = scoring.score_live_batch(spark, root).select("topic", "kafka_partition", "kafka_offset")
+    assert len(scored) == positions.count() > 0
+    assert {(r.prediction, r.verdict) for r in scored} <= {(0, "alert"), (1, "ok")}
+    assert all((r.prob_alert >= 0.5) == (r.prediction == 0) for r in scored if r.prob_alert != 0.5)
+
+
+@pytest.mark.parametrize("kind", [DecisionTreeClassifier, LogisticRegression])
+def test_saved_pipelines_score_as_before(spark, tmp_path, kind):
+    rows = spark.createDataFrame([(float(i % 2), *[float(i % 2 * 9 + i % 5)] * 6) for i in range(60)], ["label", *FEATURES])
+    stages = [VectorAssembler(inputCols=FEATURES, outputCol="vector"), kind(featuresCol="vector")]
+    model = M.PipelineClassifier(Pipeline(stages=stages).fit(rows))
+    model.save(spark, str(tmp_path / "m"))
+    again = M.load_model(spark, str(tmp_path / "m"))
+    got = again.score(rows).collect()
+    assert got == model.score(rows).collect()
+    assert all(r.prediction == r.label and (r.prob_alert > 0.5) == (r.label == 0) for r in got)
 
 
 def test_archive_gaps_are_filled_once(spark, root):
@@ -76,6 +94,18 @@ def test_settling_keeps_every_row(spark, root):
     assert kept.exceptAll(after).count() == 0
 
 
+def test_an_archive_of_batch_and_streamed_rows_is_settled_in_place(spark, root):
+    table = messages.new_archive(spark)
+    A.append_archive(model.archive_rows(spark, root), table)
+    AR.stream_archive(spark, root, table)
+    before = A.scan_archive(spark, table)
+    want = REC.settle_forecasts(before, upkeep._measured_index(spark, root)).collect()
+    assert before.where("type_valeur = 'prévision'").count() > sum(r.type_valeur == "prévision" for r in want)
+    for _ in range(2):
+        got = upkeep.settle_forecasts(spark, root, table).collect()
+        assert sorted(got, key=str) == sorted(want, key=str)
+
+
 def archived(insee, day, value, kind):
     row = dict.fromkeys(archive_schema().fieldNames())
     return tuple((row | {"insee": insee, "date_indice": day, "valeur": value, "type_valeur": kind, "qualificatif": "1"}).values())

@@ -16,6 +16,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from smogwatch import session
 from smogwatch.plans import index, messages, model, publish, readings
 from smogwatch.schemas import HISTORY_TOPIC, LIVE_TOPIC, RECORD_FIELDS, RECORD_SCHEMA
 from tests.conftest import data_root
@@ -243,6 +244,11 @@ def test_history_to_archive_round_trip(spark, folder):
 def test_retrain_from_backfill_counts_are_consistent(spark, folder):
     root = root_of(folder)
     r = messages.retrain_from_backfill(spark, root).first()
+    cells = ["n_train", "n_test", "c00", "c01", "c10", "c11"]
+    table = session.table_name("archive")
+    messages.history_to_archive(spark, root, table)
+    assert [r[c] for c in cells] == [model.train_evaluate(spark, root, table).first()[c] for c in cells]
+    assert [r[c] for c in cells] != [model.train_evaluate(spark, root).first()[c] for c in cells]
     assert r["n_test"] == r["c00"] + r["c01"] + r["c10"] + r["c11"]
     assert r["n_train"] > 0 and r["n_test"] > 0
     assert r["accuracy"] == pytest.approx((r["c00"] + r["c11"]) / r["n_test"])
@@ -269,7 +275,9 @@ def test_land_readings_keeps_every_valid_time_row(spark, folder, tmp_path):
     out = str(tmp_path / "landed")
     landed = readings.land_readings(spark, root, out=out)
     parsed = readings.parse_measures(spark, root).where("obs_time is not null")
+    columns = parsed.columns
     assert landed.count() == parsed.count()
+    assert landed.select(columns).exceptAll(parsed).count() == parsed.exceptAll(landed.select(columns)).count() == 0
     wrong_month = landed.where(F.col("month") != F.trunc("day", "month")).count()
     assert wrong_month == 0
     assert landed.where(F.to_date("obs_time") != F.col("day")).count() == 0

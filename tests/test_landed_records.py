@@ -167,7 +167,7 @@ def test_only_single_json_objects_decode(spark):
     bad = [None, "", "null", "1", "[]", '[{"insee":"1"}]', '{"insee":"1"} x', '{"insee":"1"}{"insee":"2"}',
            '{"insee":"1"},{"insee":"2"}', "{'insee':'1'}", '{"valeur":NaN}', '{"insee":"1"', '{"insee":"1"},', '{"insee":1}]']
     df = spark.createDataFrame([(v, v in good) for v in good + bad], "value string, ok boolean")
-    got = df.select("value", "ok", codec.parsed_text("value").alias("j")).withColumn("found", codec.is_object("j"))
+    got = codec.parsed_messages(df, "value", "ok").withColumn("found", codec.is_object("j"))
     assert got.where("ok <> found").collect() == []
 
 
