@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Characters of text that are encoded together, and encoded pieces that a task remembers.
-SLICE_CHARS = 8_000_000
-REMEMBERED = 400_000
+SLICE_CHARS = 4_000_000
+REMEMBERED = 200_000
 #: Characters that Python splits at though they aren't white space by Unicode's definition.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 SPACE = regex.compile(r"\s+")
@@ -149,7 +149,7 @@ class Encoder:
         return [b"".join([self.pieces[p] for p in own]) for own in split]
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
+def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
     """Runs of texts of about ``SLICE_CHARS`` characters; a longer text is a run of its own."""
     own, size = [], 0
     for t in texts:
@@ -182,7 +182,7 @@ def encode(documents: DataFrame, vocabulary_file: str) -> DataFrame:
         encoder = Encoder(spec.value)
         for batch in batches:
             at = 0
-            for texts in _slices([t or "" for t in batch.column("text").to_pylist()]):
+            for texts in _slices(t.as_py() or "" for t in batch.column("text")):
                 ids = pa.array(encoder.encode(texts), pa.binary())
                 yield pa.record_batch([batch.column("doc_id").slice(at, len(texts)), ids], ["doc_id", "tokens"])
                 at += len(texts)

@@ -16,6 +16,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from smogwatch.llm.common import stored
 
@@ -48,12 +49,19 @@ def tokenize(documents: DataFrame, vocabulary_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, place = load_vocabulary(shared.value), 0
+
+        def ids(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern search gives up on very long runs of white space
+                return np.array(Tokenizer.from_str(shared.value).encode(text, add_special_tokens=False).ids)
+
         kind = "<u2" if encoding.max_token_value < 1 << 16 else "<u4"
         size, end = np.dtype(kind).itemsize, np.array([END_OF_DOCUMENT], kind).tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                tokens = [encoding.encode_to_numpy(t or "", allowed_special="all").astype(kind).tobytes() + end
+                tokens = [ids(t or "").astype(kind).tobytes() + end
                           for t in part.column("text").to_pylist()]
                 n = np.array([len(t) // size for t in tokens], np.int64)
                 yield pa.record_batch(

@@ -6,6 +6,9 @@ words holds a whole block, so each repeat is hit, wherever it starts. Hits are
 then extended: the 50-word windows around them are compared with those around
 the matching blocks, and touching repeated windows make up the maximal repeat.
 
+Windows count as equal if two hashes of theirs agree, 128 bits in all. Among 10**12
+windows, the chance of any wrong match is below one in 10**14.
+
 Hashes travel packed, a few bytes each, to buckets that grow in number with the
 input. A passage that very many documents share adds a few entries per document
 to some bucket, and no pairs.
@@ -14,13 +17,16 @@ to some bucket, and no pairs.
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogwatch.llm.textgroups import RunHashes, in_order, mixed, text_groups, word_hashes
+from smogwatch.llm.textgroups import RunHashes, in_order, mixed, text_groups
 
 WINDOW = 50
 BLOCK = WINDOW // 2
+#: Odd multipliers of the two hashes of a run.
+BASES = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F]
 PACKED = "bucket int, group int, hashes binary, is_block binary, rows binary, ids binary, counts binary, places binary"
 PLACES = "group int, rows binary, places binary"
 
@@ -47,17 +53,18 @@ class _Words:
         self.starts = self.ends - counts
         self.row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
 
-    def runs(self, length: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of all runs of ``length`` words of one document with an id."""
+    def runs(self, length: int, hashes: int, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of all runs of ``length`` words of one document with an id, and one or two hashes of each."""
         at = np.arange(len(self.words)) if among is None else among
         row = self.row[at]
         at = at[(at + length <= self.ends[row]) & self.docs.known.to_numpy(bool)[row]]
-        return at, mixed(RunHashes(word_hashes(self.words)).of(at, at + length))
+        words = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, self.words)), np.uint64).reshape(-1, 2)
+        return at, np.stack([mixed(RunHashes(words[:, k], BASES[k]).of(at, at + length)) for k in range(hashes)], axis=1)
 
     def packed(self, group: int, at: np.ndarray, hashes: np.ndarray, is_block: np.ndarray, buckets: int,
                kept: type) -> pd.DataFrame:
         """Hashes by bucket, with their documents' ids and places there."""
-        bucket = (hashes >> np.uint64(32)) % np.uint64(buckets)
+        bucket = (hashes[:, 0] >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         bounds, ids = np.searchsorted(bucket[order], np.arange(buckets + 1)), self.docs.doc_id.to_numpy(np.int64)
         out = []
@@ -89,9 +96,10 @@ def _unpacked(bucket: pd.DataFrame, kept: type) -> tuple[np.ndarray, ...]:
     """Hashes, document ids, groups, rows, places and block marks of a bucket's entries."""
     parts = []
     for r in bucket.itertuples(index=False):
-        counts, hashes = _values(r.counts, np.int32), np.frombuffer(r.hashes, kept)
+        counts, places = _values(r.counts, np.int32), _values(r.places, np.int32)
+        hashes = np.frombuffer(r.hashes, kept).reshape(len(places), -1)
         parts.append((hashes, np.repeat(_values(r.ids, np.int64), counts), np.full(len(hashes), r.group, np.int32),
-                      np.repeat(_values(r.rows, np.int32), counts), _values(r.places, np.int32),
+                      np.repeat(_values(r.rows, np.int32), counts), places,
                       np.unpackbits(np.frombuffer(r.is_block, np.uint8), count=len(hashes)).astype(bool)))
     return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
@@ -107,6 +115,7 @@ def _places(group: np.ndarray, row: np.ndarray, place: np.ndarray) -> pd.DataFra
 def hit_blocks(bucket: pd.DataFrame) -> pd.DataFrame:
     """Runs that equal a block of an earlier document, and blocks that equal a run of a later one."""
     hashes, ids, group, row, place, is_block = _unpacked(bucket, np.uint32)
+    hashes = hashes[:, 0]
     keys, block = np.unique(hashes[is_block], return_inverse=True)
     if not len(keys):
         return _places(group[:0], row[:0], place[:0])
@@ -122,8 +131,8 @@ def hit_blocks(bucket: pd.DataFrame) -> pd.DataFrame:
 def repeated_windows(bucket: pd.DataFrame) -> pd.DataFrame:
     """Windows that an earlier document has too."""
     hashes, ids, group, row, place, _ = _unpacked(bucket, np.uint64)
-    order = np.argsort(hashes, kind="stable")
-    first = np.nonzero(np.diff(hashes[order], prepend=hashes[order[0]] + np.uint64(1)))[0]
+    order = np.lexsort(hashes.T)
+    first = np.flatnonzero(np.append(True, (hashes[order[1:]] != hashes[order[:-1]]).any(axis=1)))
     least = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(first, append=len(order)))
     again = order[ids[order] > least]
     return _places(group[again], row[again], place[again])
@@ -143,7 +152,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def probe(group: pd.DataFrame) -> pd.DataFrame:
         own = _Words(group)
-        at, hashes = own.runs(BLOCK)
+        at, hashes = own.runs(BLOCK, 1)
         is_block = (at - own.starts[own.row[at]]) % BLOCK == 0
         return own.packed(group.group.iloc[0], at, hashes, is_block, buckets, np.uint32)
 
@@ -151,7 +160,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         if not len(group) or not len(hits):
             return pd.DataFrame([], columns=[c.split()[0] for c in PACKED.split(", ")])
         own = _Words(group)
-        at, hashes = own.runs(WINDOW, np.nonzero(own.covered(own.at(hits), WINDOW - BLOCK, 1))[0])
+        at, hashes = own.runs(WINDOW, 2, np.nonzero(own.covered(own.at(hits), WINDOW - BLOCK, 1))[0])
         return own.packed(group.group.iloc[0], at, hashes, np.zeros(len(at), bool), buckets, np.uint64)
 
     def remove(group: pd.DataFrame, repeats: pd.DataFrame) -> pd.DataFrame:

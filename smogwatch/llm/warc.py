@@ -6,6 +6,7 @@ failed check it looks for the next gzip member or version line that reads well,
 goes on from there, and reports the bytes it had to leave out.
 """
 
+import datetime as dt
 import hashlib
 import re
 import zlib
@@ -22,6 +23,10 @@ VERSION = b"WARC/1.0\r\n"
 ANY_VERSION = re.compile(rb"WARC/1\.[0-9]+\r\n")
 END = b"\r\n\r\n"
 GZIP = b"\x1f\x8b\x08"
+#: Bytes inflated at a time. What follows a member is copied, so it has to be short.
+SLICE = 1 << 14
+#: The standard's name for revisits whose payload is that of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 REVISIT_BYTES = 1000
 #: Most bytes of an archive file, as one task reads it whole; only a single longer record may pass it.
 FILE_BYTES = 1 << 27
@@ -51,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000, fi
     with the largest ``page_id`` keeps it and the others refer to it. A null
     ``html`` is empty content; rows with a null ``page_id`` are written as
     ``page:null`` and never take part in revisits. Repeated rows are written
-    once each. Other columns are ignored.
+    once each. All records carry the time of writing. Other columns are ignored.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
     seen = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("size"),
@@ -71,9 +76,11 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000, fi
     head = F.concat(
         F.lit(VERSION.decode()),
         F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
+        F.lit(f"\r\nWARC-Date: {dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"),
         F.lit("\r\nWARC-Record-ID: "), _record_name(F.col("page_id")),
         F.lit("\r\nWARC-Target-URI: "), url,
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: "), _record_name(F.col("keeper")))).otherwise(F.lit("")),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: "),
+                                 _record_name(F.col("keeper")))).otherwise(F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),
         F.lit("\r\nContent-Length: "), F.when(revisit, F.lit("0")).otherwise(F.col("size").cast("string")),
@@ -117,12 +124,14 @@ def _member_at(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member that starts at ``at`` and where it ends, or None if it is damaged."""
     if data[at : at + len(GZIP)] != GZIP:
         return None
-    inflate = zlib.decompressobj(31)
+    inflate, rest, content = zlib.decompressobj(31), memoryview(data), []
     try:
-        content = inflate.decompress(data[at:])
+        while at < len(data) and not inflate.eof:
+            content.append(inflate.decompress(rest[at : at + SLICE]))
+            at = min(at + SLICE, len(data))
     except zlib.error:
         return None
-    return (content, len(data) - len(inflate.unused_data)) if inflate.eof else None
+    return (b"".join(content), at - len(inflate.unused_data)) if inflate.eof else None
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:

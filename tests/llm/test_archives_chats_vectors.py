@@ -4,6 +4,8 @@ import gzip
 import hashlib
 import math
 import os
+import random
+import re
 
 import numpy as np
 
@@ -72,6 +74,33 @@ def test_archives_of_other_versions_and_unread_members_are_told():
     assert [(s, r and r["warc-record-id"]) for _, s, r in found] == [(len(inner), None), (0, "c")]
 
 
+def test_records_have_the_fields_that_the_standard_asks_for(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a", "x" * 1000), (2, "http://b", "x" * 1000), (3, None, None)], "page_id int, url string, html string")
+    write_archives(pages, str(tmp_path / "w"))
+    records = [r for f in (tmp_path / "w").glob("part-*") for _, _, r in salvage(f.read_bytes())]
+    assert sorted(r["warc-type"] for r in records) == ["response", "response", "revisit"]
+    for r in records:
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r["warc-date"]) and r["warc-record-id"] and r["content-length"]
+        assert ("warc-profile" in r) == (r["warc-type"] == "revisit")
+
+
+def test_gzip_members_are_inflated_once():
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 20000\r\n\r\n" + random.Random(1).randbytes(20000) + b"\r\n\r\n"
+    one = gzip.compress(record)
+    seen = []
+
+    class Watched(bytes):
+        """Counts the bytes that are looked at."""
+
+        def __getitem__(self, key):
+            seen.append(key)
+            return super().__getitem__(key)
+
+    for n in (200, 400):
+        assert sum(r is not None for _, _, r in salvage(Watched(one * n))) == n
+    assert max(k.stop - k.start for k in seen) < 100
+
+
 def test_chats_read_back(spark):
     # Made up for the test: turns whose texts and roles hold control strings.
     chats = {

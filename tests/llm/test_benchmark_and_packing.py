@@ -61,6 +61,7 @@ def test_packed_tokens_read_back(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     vocabulary = os.path.join(folder, "byte_bpe_50k.json")
     rows = ODD + [(i, f"It's  {i} words,\n\n and 漢字 {'x' * i}  ") for i in range(20, 60)]
+    rows += [(100, "a" + " " * 1_000_000 + "b"), (101, "\n" * 1_000_000)]  # made up: too long for the pattern search
     pieces = pack(documents(spark, rows), vocabulary).collect()
     sequences = collections.defaultdict(list)
     for p in pieces:

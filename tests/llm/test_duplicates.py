@@ -139,6 +139,22 @@ def test_lines_with_equal_hashes_but_other_words_stay(spark):
     assert got == dict(rows) | {5: ""}
 
 
+def test_passages_with_one_other_word_stay(spark):
+    # Made up for the test: two words whose polynomial hashes modulo 2**64 are equal for any odd base.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    rest = [f"w{i}" for i in range(49)]
+    rows = [(1, " ".join([one, *rest])), (2, " ".join([other, *rest])), (3, " ".join([one, *rest]))]
+    assert {r.doc_id: r.n_removed for r in remove_repeats(documents(spark, rows)).collect()} == {1: 0, 2: 0, 3: 50}
+
+
+def test_a_passage_in_every_document_stays_once(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = spark.range(3000).selectExpr("id doc_id", f"concat('own', id, ' {passage} end', id) text")
+    got = remove_repeats(rows).groupBy("n_removed", "n_words").count().collect()
+    assert {tuple(r) for r in got} == {(0, 62, 1), (60, 62, 2999)}
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng = random.Random(4)
     new = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
