@@ -5,7 +5,7 @@ attempts, retries and exact copies. The chosen answer of a commune-day is its
 latest successful answer that carries an index.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogwatch.functions import parsing as P
@@ -183,3 +183,61 @@ def pollution_episodes(responses: DataFrame, prefix: str = "M") -> DataFrame:
         F.count(F.lit(1)).alias("n_days"),
         F.max("valeur").alias("max_valeur"),
     ).select("commune", "start_date", "end_date", "n_days", "max_valeur")
+
+
+def newest_known(messages: DataFrame, responses: DataFrame) -> DataFrame:
+    """``messages`` with ``known``, the newest usable answer of their ``commune`` that had landed by ``msg_ts``.
+
+    That is the answer for the latest day up to the message's ``date``, and of
+    those the last one fetched. ``known`` is null where there is none.
+
+    Answers are gathered per commune and month, a list as long as a month has
+    attempts. A message looks into its own month and, if nothing there was known
+    yet, into the latest earlier month that had an answer. So every join is on
+    equal keys, and no message meets all answers of its commune.
+    """
+    month = P.month_start("date")
+    answer = F.struct(F.col("date").alias("day"), "fetched_at", *[F.col(f"indices.{f}").alias(f"idx_{f}") for f in INDEX_FIELDS])
+    by_month = filter_responses(responses, True).groupBy("commune", month.alias("month")).agg(
+        F.collect_set(answer).alias("answers"), F.min("fetched_at").alias("first_fetched"))
+    months = by_month.groupBy("commune").agg(F.collect_list(F.struct("month", "first_fetched")).alias("months"))
+
+    def best() -> Column:
+        return F.array_max(F.filter("answers", lambda a: (a["day"] <= F.col("date")) & (a["fetched_at"] <= F.col("msg_ts"))))
+
+    answers, columns = by_month.drop("first_fetched"), messages.columns
+    own = messages.withColumn("month", month).join(answers, ["commune", "month"], "left").select(*columns, best().alias("in_month"))
+    earlier = F.array_max(F.transform(
+        F.filter("months", lambda m: (m["month"] < month) & (m["first_fetched"] <= F.col("msg_ts"))), lambda m: m["month"]))
+    rest = own.join(months, "commune", "left").select(
+        *columns, "in_month", F.when(F.col("in_month").isNull(), earlier).alias("month"))
+    return rest.join(answers, ["commune", "month"], "left").select(*columns, F.coalesce("in_month", best()).alias("known"))
+
+
+def wind_sector(direction: Column, speed: Column) -> Column:
+    """The 45-degree sector around N, NE, ... that a wind comes from, ``calm`` without wind, null if unknown."""
+    names = F.array(*map(F.lit, ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]))
+    sector = F.get(names, (F.floor((direction + 22.5) / 45) % 8).cast("int"))
+    return F.when(speed == 0, "calm").when((speed > 0) & direction.between(0, 360), sector)
+
+
+def pollution_rose(readings: DataFrame, stations: DataFrame, responses: DataFrame, prefix: str = "M") -> DataFrame:
+    """Per commune and wind sector: readings, mean index value and share of alert days among them.
+
+    Readings that are repeated exactly count once. They are counted per station,
+    day and sector before they meet the index, so a station with very many
+    readings brings at most nine rows a day to the joins.
+    """
+    wind = readings.distinct().select(
+        F.col("numer_sta").alias("insee"), P.obs_day("date").alias("date"),
+        wind_sector(P.measure_double("dd"), P.measure_double("ff")).alias("sector"),
+    ).where(F.col("date").isNotNull() & F.col("sector").isNotNull())
+    counted = wind.groupBy("insee", "date", "sector").agg(F.count(F.lit(1)).alias("n"))
+    met = counted.join(stations.select("insee", "commune"), "insee").join(labelled_index(responses, prefix), ["commune", "date"])
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("n")) / F.sum(F.when(value.isNotNull(), F.col("n")))
+
+    return met.groupBy("commune", "sector").agg(
+        F.sum("n").alias("n_readings"), mean(F.col("valeur")).alias("mean_valeur"),
+        mean(1.0 - F.col("qualificatif")).alias("alert_share"))

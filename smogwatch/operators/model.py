@@ -209,6 +209,39 @@ def fit_naive_bayes(train: DataFrame, smoothing: float = 1.0, features=FEATURES)
     )
 
 
+def backtest(ex: DataFrame, smoothing: float = 1.0, features=FEATURES) -> DataFrame:
+    """Each month's examples, classified by Naive Bayes fitted to all examples before that month.
+
+    One aggregation gives every month's counts and feature sums per class. Their
+    running totals are the models of all months, a row each, so the examples are
+    read twice however many months there are. A month before which a class is
+    missing has no model, and null results.
+    """
+    month = F.trunc("date_indice", "month").alias("month")
+    dated = ex.where(F.col("date_indice").isNotNull()).select(month, F.col("label").cast("int").alias("label"), *features)
+    sums = {"n": F.count(F.lit(1)), **{f"s_{f}": F.sum(f) for f in features}}
+    both = {f"{s}{c}": F.coalesce(F.sum(F.when(F.col("label") == c, F.col(s))), F.lit(0.0)) for c in (0, 1) for s in sums}
+    monthly = dated.groupBy("month", "label").agg(*(v.alias(s) for s, v in sums.items())).groupBy("month").agg(
+        *(v.alias(s) for s, v in both.items()))
+    before = Window.partitionBy().orderBy("month").rowsBetween(Window.unboundedPreceding, -1)  # one row per month
+    models = monthly.select("month", *(F.coalesce(F.sum(s).over(before), F.lit(0.0)).alias(s) for s in both))
+
+    def score(c: int) -> Column:
+        total = sum((F.col(f"s_{f}{c}") for f in features), F.lit(0.0)) + len(features) * smoothing
+        return F.log(F.col(f"n{c}") + smoothing) + sum(
+            (F.col(f) * (F.log(F.col(f"s_{f}{c}") + smoothing) - F.log(total)) for f in features), F.lit(0.0))
+
+    guess = F.when((F.col("n0") > 0) & (F.col("n1") > 0), (score(1) > score(0)).cast("int"))
+    scored = dated.join(models, "month").select("month", "label", guess.alias("guess"), (F.col("n0") + F.col("n1")).alias("n_train"))
+    cells = {f"c{a}{p}": F.when(F.count("guess") > 0, F.count_if((F.col("label") == a) & (F.col("guess") == p)))
+             for a in (0, 1) for p in (0, 1)}
+    counts = scored.groupBy("month").agg(
+        F.max("n_train").cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"), *(v.alias(c) for c, v in cells.items()))
+    return counts.withColumns({
+        "accuracy": (F.col("c00") + F.col("c11")) / F.col("n_test"),
+        "alert_recall": F.when(F.col("c00") + F.col("c01") > 0, F.col("c00") / (F.col("c00") + F.col("c01")))})
+
+
 def predict_batch(model: NaiveBayesModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows)
 

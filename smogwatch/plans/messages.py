@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from smogwatch import session
 from smogwatch.functions import codec
+from smogwatch.functions import parsing as P
+from smogwatch.operators import index as I
 from smogwatch.operators import records as REC
 from smogwatch.plans import model as PM
 from smogwatch.plans import publish as PUB
@@ -124,3 +126,15 @@ def retrain_from_backfill(spark: SparkSession, root: str) -> DataFrame:
     name = session.table_name("archive")
     history_to_archive(spark, root, name)
     return PM.train_evaluate(spark, root, table=name)
+
+
+def index_known_at_message(spark: SparkSession, root: str) -> DataFrame:
+    """The newest index answer that was known when each message was sent, to test forecasts without hindsight."""
+    columns = ["topic", "kafka_partition", "kafka_offset", "insee", "date", "msg_ts"]
+    sent = codec.decode_records(tables.messages(spark, root), keep=["topic", "kafka_partition", "kafka_offset", "msg_ts"])
+    placed = sent.where(F.col("date").isNotNull()).select(*columns).join(
+        tables.sites(spark, root).select("insee", "commune"), "insee", "left")
+    known = {name: F.col(f"known.{name}") for name in ("day", "fetched_at", "idx_valeur", "idx_qualificatif", "idx_type_valeur")}
+    return I.newest_known(placed, tables.responses(spark, root)).select(
+        *columns, known["day"].alias("known_date"), known["fetched_at"], P.number(known["idx_valeur"]).alias("valeur"),
+        known["idx_qualificatif"].alias("word"), known["idx_type_valeur"].alias("type_valeur"))

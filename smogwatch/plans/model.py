@@ -207,3 +207,8 @@ def monthly_test_accuracy(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_correct") / F.col("n_test")).alias("accuracy"),
         F.when(F.col("n_alert") > 0, F.col("n_alert_found") / F.col("n_alert")).alias("alert_recall"),
     )
+
+
+def backtest_retraining(spark: SparkSession, root: str) -> DataFrame:
+    """How a classifier retrained every month would have done: each month judged by a model of all earlier ones."""
+    return M.backtest(examples(spark, root))

@@ -153,3 +153,8 @@ def station_commune_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.col("numer_sta").alias("insee"), F.col("day").alias("date")
     ).distinct()
     return REC.station_commune_coverage(days, stations, I.flatten_index(resp))
+
+
+def pollution_rose(spark: SparkSession, root: str) -> DataFrame:
+    """From which wind directions polluted air reaches each commune."""
+    return I.pollution_rose(*_tables(spark, root))
