@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 #: Characters of text that are encoded together, and encoded pieces that a task remembers.
 SLICE_CHARS = 4_000_000
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Characters that Python splits at though they aren't white space by Unicode's definition.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 SPACE = regex.compile(r"\s+")

@@ -23,6 +23,8 @@ GROUP = ["lang", "source"]
 #: Words that a task counts before it passes them on, and words compared at a time.
 HELD = 500_000
 AT_A_TIME = 4096
+#: Words of a language whose differences between sources one task sums.
+WORDS_PER_TASK = 5000
 SCALE = 1_000_000_000
 ADDED = 5
 
@@ -100,15 +102,16 @@ def divergence(documents: DataFrame, min_docs: int = 30, top: int = 50) -> DataF
     no rows. Other columns are ignored.
     """
     counted = stored(word_counts(documents), "word-counts")
-    words = counted.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"))
-    kept = stored(counted.where("term != ''").drop("docs").join(
-        words.where(F.col("docs") >= min_docs).drop("docs"), ["lang", "term"]), "kept-words")
-
-    langs = kept.groupBy("lang", "term").agg(F.max("in_lang").alias("n")).groupBy("lang").agg(
-        F.sum("n").alias("lang_total"), F.count("term").alias("terms"))
-    sources = (counted.where("term = ''").select(*GROUP)
-               .join(kept.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left").join(langs, "lang", "left")
-               .na.fill(0, ["total", "lang_total", "terms"]))
+    words = stored(
+        counted.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"))
+        .where(F.col("docs") >= min_docs).drop("docs"), "common-words")
+    kept = stored(counted.where("term != ''").drop("docs").join(words, ["lang", "term"]), "kept-words")
+
+    langs = words.groupBy("lang").agg(F.sum("in_lang").alias("lang_total"), F.count("term").alias("terms"))
+    sources = stored(
+        counted.where("term = ''").select(*GROUP)
+        .join(kept.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left").join(langs, "lang", "left")
+        .na.fill(0, ["total", "lang_total", "terms"]), "sources")
     p, q = share(F.col("n"), F.col("total"), F.col("terms")), share(F.col("in_lang"), F.col("lang_total"), F.col("terms"))
 
     largest_first = Window.partitionBy(*GROUP).orderBy(F.desc("value"))
@@ -123,7 +126,7 @@ def divergence(documents: DataFrame, min_docs: int = 30, top: int = 50) -> DataF
     terms = opened.select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), "value").withColumn(
         "rank", F.row_number().over(ranked)).where(F.col("rank") <= top)
 
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + (sources.agg(F.max("terms")).first()[0] or 0) // WORDS_PER_TASK
     deal = F.pmod(F.xxhash64("term"), F.lit(parts)).cast("int").alias("deal")
     absent = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0).alias("absent")
     left = kept.join(sources, GROUP).select(*GROUP, "term", p.alias("p"), deal).groupBy("lang", "deal")
