@@ -58,6 +58,8 @@ class PairMerger:
 
     def encode(self, words: list[bytes]) -> list[bytes]:
         """Token ids of each non-empty word, four bytes each."""
+        if not words:
+            return []
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         starts = np.cumsum(lengths + 1) - lengths
         # A mark that merges with nothing stands before each word and after the last.
