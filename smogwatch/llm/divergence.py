@@ -62,7 +62,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
     texts = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")))
     counted = texts.mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # All counts of a language's word meet in one task, so nothing has to move to sum them over sources too.
+    return counted.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
@@ -101,17 +102,17 @@ def divergence(documents: DataFrame, min_docs: int = 30, top: int = 50) -> DataF
     still has pairs, a language's only source has none, and an empty table gives
     no rows. Other columns are ignored.
     """
-    counted = stored(word_counts(documents), "word-counts")
-    words = stored(
-        counted.where("term != ''").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= min_docs).drop("docs"), "common-words")
-    kept = stored(counted.where("term != ''").drop("docs").join(words, ["lang", "term"]), "kept-words")
-
-    langs = words.groupBy("lang").agg(F.sum("in_lang").alias("lang_total"), F.count("term").alias("terms"))
-    sources = stored(
-        counted.where("term = ''").select(*GROUP)
-        .join(kept.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left").join(langs, "lang", "left")
-        .na.fill(0, ["total", "lang_total", "terms"]), "sources")
+    same = Window.partitionBy("lang", "term")  # as many rows as the language has sources
+    counted = stored(word_counts(documents).select(
+        *GROUP, "term", "n", F.sum("n").over(same).alias("in_lang"), F.sum("docs").over(same).alias("docs"),
+        (F.col("source") == F.min("source").over(same)).alias("first"),
+    ).where((F.col("term") == "") | (F.col("docs") >= min_docs)), "word-counts")
+    kept = counted.where("term != ''").select(*GROUP, "term", "n", "in_lang")
+
+    once = F.col("first") & (F.col("term") != "")
+    langs = counted.groupBy("lang").agg(
+        F.sum(F.when(once, F.col("in_lang")).otherwise(0)).alias("lang_total"), F.count_if(once).alias("terms"))
+    sources = stored(counted.groupBy(*GROUP).agg(F.sum("n").alias("total")).join(langs, "lang"), "sources")
     p, q = share(F.col("n"), F.col("total"), F.col("terms")), share(F.col("in_lang"), F.col("lang_total"), F.col("terms"))
 
     largest_first = Window.partitionBy(*GROUP).orderBy(F.desc("value"))
