@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogwatch import session
+from smogwatch.operators.calibration import calibrated
+from smogwatch.plans import model as PM
 from smogwatch.sources import tables
 from smogwatch.streaming.alerts import live_scorable, score, startup_model
 
@@ -29,3 +32,14 @@ def alerts_per_day(spark: SparkSession, root: str, model_dir: str | None = None)
         F.sum((F.col("prediction") == 0).cast("long")).alias("n_alert"),
         F.countDistinct("insee").alias("n_stations"),
     )
+
+
+def calibrated_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each live record's day really is an alert, going by the classifier's held-out examples."""
+    session.shared_dir(spark)
+    split = PM.split_examples(spark, root).checkpoint()
+    model = PM.fitted(split)
+    live = calibrated(model, split.where("split = 'test'"), live_scorable(tables.messages(spark, root)))
+    return live.select(
+        "topic", "kafka_partition", "kafka_offset", "insee", "date",
+        model.prediction().cast("int").alias("prediction"), "p_alert")

@@ -9,7 +9,7 @@ from smogwatch.operators import model as M
 from smogwatch.schemas import FILING_SCHEMA, LIVE_TOPIC
 from smogwatch.sources import tables
 from smogwatch.sources.topics import stream_topics
-from smogwatch.streaming.runner import finish, with_trigger
+from smogwatch.streaming.runner import start_changes
 
 POSITION = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -27,18 +27,13 @@ def start_latency(records: DataFrame, filings: DataFrame, out: str, checkpoint:
     """Merge both streams by message position and write every change of a position's times to ``out``.
 
     A filing may come any time after its record, or before it, so positions
-    stay in the query's state: one short row each. A batch that runs again
-    after a failure replaces what it wrote.
+    stay in the query's state on disk: one short row each.
     """
     none = F.lit(None).cast("timestamp_ntz")
     times = records.select(*POSITION, "msg_ts", none.alias("filed_at")).unionByName(
         filings.select(*POSITION, none.alias("msg_ts"), "filed_at"))
 
-    def write(changed: DataFrame, batch: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{out}/batch={batch}")
-
-    writer = _earliest(times).writeStream.outputMode("update").foreachBatch(write)
-    return finish(with_trigger(writer.option("checkpointLocation", checkpoint), drain).start(), drain)
+    return start_changes(_earliest(times), out, checkpoint, drain)
 
 
 def read_latency(spark: SparkSession, out: str) -> DataFrame:

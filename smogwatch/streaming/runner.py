@@ -9,10 +9,29 @@ its own checkpoint folder, so a restart resumes where it stopped.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 MICRO_BATCH = "5 seconds"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started within keep their state in RocksDB, not in executor memory.
+
+    A query takes its settings when it starts, so the session gets its own back.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def with_trigger(writer: DataStreamWriter, drain: bool = True, interval: str = MICRO_BATCH) -> DataStreamWriter:
@@ -39,3 +58,17 @@ def finish(query: StreamingQuery, drain: bool = True, max_batches: int | None =
     if error is not None:
         raise error
     return query
+
+
+def start_changes(rows: DataFrame, out: str, checkpoint: str, drain: bool = True):
+    """Run a streaming aggregation and write the groups that change in each micro-batch to ``out``.
+
+    The state lies on disk. A batch that runs again after a failure replaces what it wrote.
+    """
+    def write(changed: DataFrame, batch: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{out}/batch={batch}")
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    with state_on_disk(rows.sparkSession):
+        query = with_trigger(writer, drain).start()
+    return finish(query, drain)

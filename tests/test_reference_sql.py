@@ -8,13 +8,13 @@ import os
 
 import pytest
 
-from smogwatch.plans import index, messages, model, publish, readings, scoring
+from smogwatch.plans import gaps, index, messages, model, publish, readings, scoring
 from smogwatch.plans import sql as reference
-from smogwatch.streaming import alerts, archive, monitor
+from smogwatch.streaming import alerts, archive, monitor, watch
 from tests.conftest import data_root
 from tests.compare import duck, norm, same_multiset, spark_rows
 
-MODULES = [readings, index, publish, messages, model, scoring, archive, monitor, alerts]
+MODULES = [readings, index, publish, messages, model, scoring, archive, monitor, alerts, gaps, watch]
 
 
 def job(name):
