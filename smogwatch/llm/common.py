@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smogwatch.session import run_dir
@@ -33,11 +33,12 @@ def in_training_fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int], max_bytes: int) -> list:
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: dict[int, int], max_bytes: int,
+                    total_bytes: int = 16 << 20) -> list:
     """Training rows (text, label), at most ``most[y]`` of label ``y``, the same ones on every run.
 
-    Rows are taken in the order of a hash of their id. Texts longer than
-    ``max_bytes`` teach nothing, so what reaches the driver is bounded.
+    Rows are taken in the order of a hash of their id, up to ``total_bytes`` for
+    each label. Texts longer than ``max_bytes`` teach nothing.
     """
     known = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & in_training_fold(F.col("doc_id")))
@@ -47,7 +48,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: d
     rows = []
     for y, n in most.items():
         chosen = known.where(F.col("y") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-        rows += texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
+        found = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+        size = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))  # over n rows at most
+        rows += found.withColumn("size", size).where(F.col("size") <= total_bytes).orderBy("doc_id").collect()
     return [(r.text.encode(), r.y) for r in rows]
 
 

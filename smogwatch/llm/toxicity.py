@@ -26,12 +26,14 @@ REMEMBERED_WORDS = 400_000
 
 
 def grams(word: bytes) -> list[int]:
-    """Buckets of a word and of its parts of 3 to 5 UTF-8 bytes, with marks at both ends."""
-    if not word.isascii():
-        word = word.decode("utf-8", "replace").lower().encode()
-    w = b"<" + word + b">"
-    starts = range(len(w) - 2)
-    return [crc32(w) % BUCKETS] + [crc32(w[i : i + n]) % BUCKETS for n in (3, 4, 5) for i in starts[: len(w) - n + 1]]
+    """Buckets of a word and of its parts of 3 to 5 characters, with marks at both ends."""
+    if word.isascii():
+        w = b"<" + word + b">"
+        parts = [w[i : i + n] for n in (3, 4, 5) for i in range(len(w) - n + 1)]
+    else:
+        text = f"<{word.decode('utf-8', 'replace').lower()}>"
+        w, parts = text.encode(), [text[i : i + n].encode() for n in (3, 4, 5) for i in range(len(text) - n + 1)]
+    return [crc32(w) % BUCKETS, *(crc32(p) % BUCKETS for p in parts)]
 
 
 def passage_starts(n_words: int) -> np.ndarray:
@@ -148,7 +150,7 @@ class SubwordModel:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, clean: int = 4000, toxic: int = 1500,
                  max_bytes: int = 65_536) -> SubwordModel:
-    """Train on at most so many ``clean`` and ``toxic`` labelled texts of up to ``max_bytes`` each."""
+    """Train on at most so many ``clean`` and ``toxic`` labelled texts of up to ``max_bytes`` each, 16 MB a label."""
     return SubwordModel.fit(labelled_sample(documents, labels, "toxic", {0: clean, 1: toxic}, max_bytes))
 
 

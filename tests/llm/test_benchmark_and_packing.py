@@ -55,6 +55,14 @@ def test_contamination_matches_every_window(spark, monkeypatch, pattern_bytes):
     assert find_contamination(documents(spark, []), benchmark).count() == 0
 
 
+def test_windows_of_equal_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontaminate.WindowSearch, "_key", staticmethod(lambda last, window: 1))
+    items = [("a", b"one two three"), ("b", b"one two threes"), ("c", b"one two three"), (None, b"six two three")]
+    search, = decontaminate.searches(items)
+    found = {at: set(ids) for at, ids in search.find(b"x one two three six two three one two threes two two three".split())}
+    assert found == {1: {"a", "c"}, 4: set(), 7: {"b"}}
+
+
 def test_packed_tokens_read_back(spark):
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
