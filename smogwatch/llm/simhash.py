@@ -93,7 +93,7 @@ def join_groups(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             parent[:] = parent[parent]
 
 
-def links_in_leaf(codes: np.ndarray, lives: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def links_among(codes: np.ndarray, lives: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare a leaf's codes and return, for each linked code, its group's first one: a spanning set of links."""
     codes = np.concatenate([codes[lives], codes[~lives]])
     parent, block = np.arange(len(codes)), max(1, (1 << 20) // len(codes))
@@ -105,6 +105,23 @@ def links_in_leaf(codes: np.ndarray, lives: np.ndarray, max_bits: int) -> tuple[
     return codes[linked], codes[parent[linked]]
 
 
+def links_in_leaf(codes: np.ndarray, lives: np.ndarray, max_bits: int, half: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """``links_among`` a leaf of the tree over ``half``; a crowded leaf first grows a tree of its own.
+
+    The shared trees have a fixed greatest depth, so this keeps the comparisons
+    from growing with the square of the number of fingerprints.
+    """
+    depth = int(np.ceil(np.log2(len(codes) / (4 * LEAF))))
+    if depth <= 0:
+        return links_among(codes, lives, max_bits)
+    own = codes >> half & LOW
+    rows, leaf, settled = VantageTree(own, depth, seed=len(codes)).route(own, max_bits // 2)
+    order = np.argsort(leaf, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1)
+    links = [links_among(codes[rows[part]], settled[part], max_bits) for part in parts]
+    return tuple(np.concatenate(side) for side in zip(*links, strict=True))
+
+
 def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (``a``, ``b``) that connect distinct fingerprints (``code``) exactly as all pairs within ``max_bits`` do."""
     n = codes.count()
@@ -122,7 +139,8 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                 yield pd.DataFrame({"tree": i, "leaf": leaf, "lives": lives, "code": own[rows]})
 
     def compare(leaf: pd.DataFrame) -> pd.DataFrame:
-        a, b = links_in_leaf(leaf.code.to_numpy(np.int64).view(np.uint64), leaf.lives.to_numpy(bool), max_bits)
+        codes, half = leaf.code.to_numpy(np.int64).view(np.uint64), HALVES[leaf.tree.iloc[0]]
+        a, b = links_in_leaf(codes, leaf.lives.to_numpy(bool), max_bits, half)
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     routed = codes.select("code").mapInPandas(route, "tree int, leaf long, lives boolean, code long")

@@ -189,3 +189,18 @@ def test_odd_rows_and_empty_tables(spark):
     assert all(r.n_removed == 0 for r in passages)
     for operator in (near_duplicates, drop_near_duplicates, drop_repeated_lines, remove_repeats):
         assert operator(docs.limit(0)).count() == 0
+
+
+def test_crowded_leaves_lose_no_link(monkeypatch):
+    monkeypatch.setattr(simhash, "LEAF", 16)
+    rng, one = np.random.default_rng(8), np.uint64(1)
+    codes = rng.integers(0, 1 << 64, 600, dtype=np.uint64)
+    for low, high in ((0, 32), (32, 64), (0, 64)):
+        codes = np.concatenate([codes, codes[:200] ^ (one << rng.integers(low, high, 200).astype(np.uint64))])
+    codes = np.unique(codes)
+    links = [simhash.links_in_leaf(codes, np.ones(len(codes), bool), 3, half) for half in simhash.HALVES]
+    parent = np.arange(len(codes))
+    simhash.join_groups(parent, *(np.searchsorted(codes, np.concatenate(side)) for side in zip(*links, strict=True)))
+    want = np.arange(len(codes))
+    simhash.join_groups(want, *np.nonzero(np.bitwise_count(codes[:, None] ^ codes) <= 3))
+    assert (parent == want).all() and len(set(want)) < len(codes)
