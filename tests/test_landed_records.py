@@ -222,3 +222,10 @@ def test_training_saves_the_model_where_told(spark, tmp_path):
 
 def test_shared_folder_comes_from_the_session(spark):
     assert session.run_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_columns_are_found_once_per_file(spark, tmp_path):
+    (tmp_path / "synop.201905.csv").write_text(";".join(READING_COLUMNS[:-1]) + "\n" + ";".join("1" * 15) + "\n")
+    plan = tables.read_reading_files(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    per_row, join, per_file = plan.partition("Join LeftOuter")
+    assert join and "array_position" in per_file and "array_position" not in per_row
