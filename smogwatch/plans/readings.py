@@ -72,10 +72,13 @@ def land_readings(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
     Both outputs are written in one pass over the input: every row is tagged
     with its landing target and written partitioned by target and month, and
-    the typed table is read back with partition pruning on the target.
+    the typed table is read back with partition pruning on the target. Rows of
+    a month are brought together first, in parts of even size, so that a task
+    sorts little for its files and writes few of them.
     """
     out = out or session.run_dir(spark, "landed-readings")
-    R.landing_rows(tables.readings(spark, root)).write.mode("append").partitionBy("target", "month").parquet(out)
+    rows = R.landing_rows(tables.readings(spark, root)).hint("rebalance", "target", "month")
+    rows.write.mode("append").partitionBy("target", "month").parquet(out)
     return R.landed_readings(spark.read.parquet(out))
 
 

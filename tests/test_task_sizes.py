@@ -1,8 +1,12 @@
 """Jobs over readings keep each task's share small: rows are dealt out before they are sorted, grouped or written by key."""
 
+import os
 import re
 
+import pytest
+
 from smogwatch.operators import readings
+from smogwatch.plans import readings as jobs
 from smogwatch.schemas import MEASURES, READING_COLUMNS
 from smogwatch.sources import tables
 
@@ -28,3 +32,11 @@ def first_step(frame) -> str:
 
 def test_equal_readings_meet_before_they_are_counted(spark, tmp_path):
     assert first_step(readings.dedupe_readings(some_readings(spark, tmp_path))) == "Exchange"
+
+
+@pytest.mark.parametrize(("job", "folders"), [(jobs.land_readings, 2)])
+def test_few_files_are_written_for_each_key(spark, tmp_path, job, folders):
+    some_readings(spark, tmp_path)
+    assert job(spark, str(tmp_path), f"{tmp_path}/out").count() == 80
+    written = [d for d, _, names in os.walk(f"{tmp_path}/out") for n in names if n.endswith(".parquet")]
+    assert len(set(written)) == folders and len(written) <= 2 * folders
