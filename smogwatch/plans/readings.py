@@ -88,10 +88,14 @@ def landed_quarantine(spark: SparkSession, out: str) -> DataFrame:
 
 
 def quarantine_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Classify every reading; clean rows and quarantined rows are written apart, keyed by status."""
+    """Classify every reading; clean rows and quarantined rows are written apart, keyed by status.
+
+    Rows are dealt out by status and file first, in parts of even size, so that
+    a task sorts little for its files.
+    """
     out = out or session.run_dir(spark, "reading-status")
     status = R.reading_status(tables.readings(spark, root), _sites(spark, root))
-    status.write.mode("append").partitionBy("status").parquet(out)
+    status.hint("rebalance", "status", "source_file").write.mode("append").partitionBy("status").parquet(out)
     back = spark.read.parquet(out)
     return back.select("numer_sta", "date", "source_file", "status")
 

@@ -34,7 +34,7 @@ def test_equal_readings_meet_before_they_are_counted(spark, tmp_path):
     assert first_step(readings.dedupe_readings(some_readings(spark, tmp_path))) == "Exchange"
 
 
-@pytest.mark.parametrize(("job", "folders"), [(jobs.land_readings, 2)])
+@pytest.mark.parametrize(("job", "folders"), [(jobs.land_readings, 2), (jobs.quarantine_readings, 2)])
 def test_few_files_are_written_for_each_key(spark, tmp_path, job, folders):
     some_readings(spark, tmp_path)
     assert job(spark, str(tmp_path), f"{tmp_path}/out").count() == 80
