@@ -34,6 +34,10 @@ def test_equal_readings_meet_before_they_are_counted(spark, tmp_path):
     assert first_step(readings.dedupe_readings(some_readings(spark, tmp_path))) == "Exchange"
 
 
+def test_station_days_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    assert first_step(readings.first_readings(some_readings(spark, tmp_path))) == "Exchange"
+
+
 @pytest.mark.parametrize(("job", "folders"), [(jobs.land_readings, 2), (jobs.quarantine_readings, 2)])
 def test_few_files_are_written_for_each_key(spark, tmp_path, job, folders):
     some_readings(spark, tmp_path)
