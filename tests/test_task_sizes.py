@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from smogwatch.operators import readings
+from smogwatch.operators import index, readings
 from smogwatch.plans import readings as jobs
-from smogwatch.schemas import MEASURES, READING_COLUMNS
+from smogwatch.schemas import MEASURES, READING_COLUMNS, RESPONSE_SCHEMA
 from smogwatch.sources import tables
 
 COLUMNS = [*READING_COLUMNS[:-1], "ww", "raf10", "source_file"]
@@ -38,6 +38,12 @@ def test_station_days_are_dealt_out_before_they_are_sorted(spark, tmp_path):
     assert first_step(readings.first_readings(some_readings(spark, tmp_path))) == "Exchange"
 
 
+def test_wind_readings_are_dealt_out_before_copies_go(spark, tmp_path):
+    stations = spark.createDataFrame([("00", "A")], "insee string, commune string")
+    answers = spark.createDataFrame([], RESPONSE_SCHEMA)
+    assert first_step(index.pollution_rose(some_readings(spark, tmp_path), stations, answers)) == "Exchange"
+
+
 @pytest.mark.parametrize(("job", "folders"), [(jobs.land_readings, 2), (jobs.quarantine_readings, 2)])
 def test_few_files_are_written_for_each_key(spark, tmp_path, job, folders):
     some_readings(spark, tmp_path)
